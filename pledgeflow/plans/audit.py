@@ -132,3 +132,127 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "quality_audit"), "report")
     sinks.write_new_table(quality.quality_audit(tables.campaigns(spark, data_dir)).coalesce(1), path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) over a view named ``campaigns``, stating what each
+# job returns; tests compare the jobs with it.
+
+CLEAN_CAMPAIGNS_SQL = """
+SELECT id,
+       CASE WHEN lower(name) = '#name?' THEN 'Unknown'
+            WHEN lower(name) IN ('n/a (canceled)', 'cancelled (canceled)', 'canceled (canceled)') THEN 'canceled'
+            ELSE name END AS name,
+       category, subcategory, country, launched, deadline, goal, pledged, backers, state AS project_state
+FROM campaigns
+WHERE goal <> 0 OR goal IS NULL
+"""
+
+SNAPSHOT_CAMPAIGNS_SQL = "SELECT * FROM campaigns"
+
+PREVIEW_ROWS_SQL = "SELECT * FROM campaigns ORDER BY id LIMIT 5"
+
+REPLACE_NAME_PLACEHOLDER_SQL = """
+SELECT id, CASE WHEN lower(name) = '#name?' THEN 'Unknown' ELSE name END AS name,
+       category, subcategory, country, launched, deadline, goal, pledged, backers, state
+FROM campaigns
+"""
+
+MERGE_CANCEL_LABELS_SQL = """
+SELECT id,
+       CASE WHEN lower(name) IN ('n/a (canceled)', 'cancelled (canceled)', 'canceled (canceled)')
+            THEN 'canceled' ELSE name END AS name,
+       category, subcategory, country, launched, deadline, goal, pledged, backers, state
+FROM campaigns
+"""
+
+RENAME_STATE_COLUMN_SQL = """
+SELECT id, name, category, subcategory, country, launched, deadline, goal, pledged, backers,
+       state AS project_state
+FROM campaigns
+"""
+
+DELETE_ZERO_GOALS_SQL = "SELECT * FROM campaigns WHERE goal <> 0 OR goal IS NULL"
+
+REPEATED_NAMES_SQL = """
+SELECT min(name) AS name, count(*) AS n
+FROM campaigns
+GROUP BY lower(rtrim(name))
+HAVING count(*) > 1
+ORDER BY n DESC
+"""
+
+NULL_AUDIT_SQL = """
+SELECT
+  count(*) FILTER (WHERE name IS NULL AND category IS NULL AND subcategory IS NULL AND country IS NULL
+                   AND launched IS NULL AND deadline IS NULL AND pledged IS NULL AND backers IS NULL
+                   AND state IS NULL) AS all_null_rows,
+  count(*) FILTER (WHERE name IS NULL OR category IS NULL OR subcategory IS NULL OR country IS NULL
+                   OR launched IS NULL OR deadline IS NULL OR pledged IS NULL OR backers IS NULL
+                   OR state IS NULL) AS any_null_rows,
+  count(*) FILTER (WHERE id IS NULL) AS nulls_id,
+  count(*) FILTER (WHERE name IS NULL) AS nulls_name,
+  count(*) FILTER (WHERE category IS NULL) AS nulls_category,
+  count(*) FILTER (WHERE subcategory IS NULL) AS nulls_subcategory,
+  count(*) FILTER (WHERE country IS NULL) AS nulls_country,
+  count(*) FILTER (WHERE launched IS NULL) AS nulls_launched,
+  count(*) FILTER (WHERE deadline IS NULL) AS nulls_deadline,
+  count(*) FILTER (WHERE goal IS NULL) AS nulls_goal,
+  count(*) FILTER (WHERE pledged IS NULL) AS nulls_pledged,
+  count(*) FILTER (WHERE backers IS NULL) AS nulls_backers,
+  count(*) FILTER (WHERE state IS NULL) AS nulls_state
+FROM campaigns
+"""
+
+OUT_OF_RANGE_ROWS_SQL = "SELECT * FROM campaigns WHERE goal <= 0 OR pledged < 0 OR backers < 0"
+
+CATEGORY_PAIRS_SQL = """
+SELECT DISTINCT category, subcategory FROM campaigns WHERE goal <> 0 OR goal IS NULL
+ORDER BY category NULLS FIRST, subcategory NULLS FIRST
+"""
+
+DISTINCT_COUNTRIES_SQL = """
+SELECT DISTINCT country FROM campaigns WHERE goal <> 0 OR goal IS NULL ORDER BY country NULLS FIRST
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS n FROM campaigns
+WHERE (goal <> 0 OR goal IS NULL) AND id IS NOT NULL
+GROUP BY id HAVING count(*) > 1
+"""
+
+CHECK_GOAL_SQL = """
+SELECT count(*) FILTER (WHERE goal <= 0) AS violations, count(*) FILTER (WHERE goal <= 0) = 0 AS passed
+FROM campaigns WHERE goal <> 0 OR goal IS NULL
+"""
+
+CHECK_PLEDGED_SQL = """
+SELECT count(*) FILTER (WHERE pledged < 0) AS violations, count(*) FILTER (WHERE pledged < 0) = 0 AS passed
+FROM campaigns WHERE goal <> 0 OR goal IS NULL
+"""
+
+CHECK_BACKERS_SQL = """
+SELECT count(*) FILTER (WHERE backers < 0) AS violations, count(*) FILTER (WHERE backers < 0) = 0 AS passed
+FROM campaigns WHERE goal <> 0 OR goal IS NULL
+"""
+
+CHECK_DEADLINE_SQL = """
+SELECT count(*) FILTER (WHERE deadline < launched) AS violations,
+       count(*) FILTER (WHERE deadline < launched) = 0 AS passed
+FROM campaigns WHERE goal <> 0 OR goal IS NULL
+"""
+
+QUALITY_AUDIT_SQL = """
+WITH clean AS (SELECT * FROM campaigns WHERE goal <> 0 OR goal IS NULL)
+SELECT 'repeated_names' AS "check",
+       (SELECT count(*) FROM (SELECT lower(rtrim(name)) FROM campaigns GROUP BY 1 HAVING count(*) > 1)) AS n
+UNION ALL SELECT 'all_null_rows', count(*) FROM campaigns
+  WHERE name IS NULL AND category IS NULL AND subcategory IS NULL AND country IS NULL AND launched IS NULL
+    AND deadline IS NULL AND pledged IS NULL AND backers IS NULL AND state IS NULL
+UNION ALL SELECT 'out_of_range_rows', count(*) FROM campaigns WHERE goal <= 0 OR pledged < 0 OR backers < 0
+UNION ALL SELECT 'zero_goal_rows', count(*) FROM campaigns WHERE goal = 0
+UNION ALL SELECT 'duplicate_ids', count(*) FROM (SELECT id FROM clean WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'goal_violations', count(*) FROM clean WHERE goal <= 0
+UNION ALL SELECT 'pledged_violations', count(*) FROM clean WHERE pledged < 0
+UNION ALL SELECT 'backers_violations', count(*) FROM clean WHERE backers < 0
+UNION ALL SELECT 'deadline_violations', count(*) FROM clean WHERE deadline < launched
+"""
