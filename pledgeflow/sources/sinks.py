@@ -15,6 +15,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# CSV options that round-trip values exactly: a header row, quotes escaped by
+# doubling, and blanks around values kept.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
+
+
 def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
@@ -70,7 +81,7 @@ def publish_version(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     path = os.path.join(folder, _version_name())
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
     return path
 
@@ -83,7 +94,7 @@ def read_latest_version(spark: SparkSession, folder: str, schema=None, fmt: str
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS)
     return reader.load(versions[-1])
 
 
