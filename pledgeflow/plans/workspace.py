@@ -3,7 +3,7 @@
 Jobs write under the folder named by ``spark.checkpoint.dir``, which on a cluster
 must be shared storage every executor can reach. When it is unset and Spark runs
 in local mode (tests, a laptop), a fresh temporary folder is created and set as the
-checkpoint dir; on a cluster an unset checkpoint dir is an error.
+SparkContext checkpoint dir; on a cluster an unset checkpoint dir is an error.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
         root = tempfile.mkdtemp(prefix="pledgeflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 

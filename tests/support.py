@@ -23,8 +23,8 @@ def make_spark() -> SparkSession:
                .config("spark.sql.adaptive.enabled", "true"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pledgeflow-test-"))
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pledgeflow-test-"))
     return spark
 
 
