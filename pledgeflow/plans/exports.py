@@ -60,31 +60,37 @@ def reconcile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest(lines: DataFrame, batches: DataFrame, state_dir: str) -> DataFrame:
     """Ingest the export files not yet ingested into ``state_dir``; return all typed rows.
 
-    Typed rows go to ``state_dir/typed`` and bad lines, with their reason, to
-    ``state_dir/quarantine``, both partitioned by run. The run is committed by
-    appending its batch ids to ``state_dir/_ingested``.
+    Parsed lines go to ``state_dir/lines``, partitioned by run and by ``ok``: the
+    typed rows under ``ok=true`` and the bad lines, with their reason, under
+    ``ok=false``. The lines are parsed and written in one pass. The run is committed
+    by appending its batch ids to ``state_dir/_ingested``.
     """
     spark = lines.sparkSession
     log = CommitLog(spark, os.path.join(state_dir, "_ingested"))
     pending = lines.join(log.applied_batches(), "batch_id", "left_anti")
-    typed, bad = csv_export.ingest(pending, batches)
     run = _run_id()
-    typed.write.mode("errorifexists").parquet(os.path.join(state_dir, "typed", f"run_id={run}"))
-    bad.write.mode("errorifexists").parquet(os.path.join(state_dir, "quarantine", f"run_id={run}"))
+    (csv_export.ingest(pending, batches).write.mode("errorifexists").partitionBy("ok")
+     .parquet(os.path.join(state_dir, "lines", f"run_id={run}")))
     log.append(pending.select("batch_id"), run)
     return ingested_rows(spark, state_dir)
 
 
-def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+_LINE_SCHEMA = T.StructType(list(INGESTED_SCHEMA.fields) + [
+    T.StructField("reason", T.StringType()), T.StructField("ok", T.BooleanType())])
+
+
+def _committed_lines(spark: SparkSession, state_dir: str, ok: bool) -> DataFrame:
     log = CommitLog(spark, os.path.join(state_dir, "_ingested"))
-    return read_committed(spark, os.path.join(state_dir, "typed"), INGESTED_SCHEMA, log)
+    rows = read_committed(spark, os.path.join(state_dir, "lines"), _LINE_SCHEMA, log)
+    return rows.filter(F.col("ok") == ok)
+
+
+def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    return _committed_lines(spark, state_dir, True).select(*INGESTED_SCHEMA.names)
 
 
 def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-                           T.StructField("reason", T.StringType())])
-    log = CommitLog(spark, os.path.join(state_dir, "_ingested"))
-    return read_committed(spark, os.path.join(state_dir, "quarantine"), schema, log)
+    return _committed_lines(spark, state_dir, False).select("batch_id", "line_no", "reason")
 
 
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
