@@ -88,17 +88,17 @@ class EpochSink:
 
 def start_ingest(lines: DataFrame, batches: DataFrame, state_dir: str,
                  trigger_once: bool = True) -> list[StreamingQuery]:
-    """Parse streamed export lines into typed rows and a quarantine, both appended to tables."""
-    parsed = csv_export.parse_export_lines(lines)
-    typed = csv_export.typed_rows(parsed, batches)
-    bad = csv_export.quarantine(parsed)
-    q1 = _start(typed.writeStream.format("parquet").outputMode("append")
-                .option("path", os.path.join(state_dir, "typed"))
-                .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "typed")), trigger_once)
-    q2 = _start(bad.writeStream.format("parquet").outputMode("append")
-                .option("path", os.path.join(state_dir, "quarantine"))
-                .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "quarantine")), trigger_once)
-    return [q1, q2]
+    """Parse streamed export lines once and append them to ``state_dir/lines``.
+
+    The output is partitioned by ``ok``: typed rows under ``ok=true`` and bad lines,
+    with their reason, under ``ok=false``. One query means one parse per line; the
+    file sink's metadata log makes each micro-batch visible exactly once.
+    """
+    query = _start(csv_export.ingest(lines, batches).writeStream.format("parquet").outputMode("append")
+                   .partitionBy("ok")
+                   .option("path", os.path.join(state_dir, "lines"))
+                   .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "lines")), trigger_once)
+    return [query]
 
 
 def run_ingest_stream(lines: DataFrame, batches: DataFrame, state_dir: str) -> DataFrame:
@@ -108,11 +108,25 @@ def run_ingest_stream(lines: DataFrame, batches: DataFrame, state_dir: str) -> D
     return ingested(spark, state_dir)
 
 
-def ingested(spark: SparkSession, state_dir: str) -> DataFrame:
-    path = os.path.join(state_dir, "typed")
+_LINE_SCHEMA = T.StructType(list(INGESTED_SCHEMA.fields) + [
+    T.StructField("reason", T.StringType()), T.StructField("ok", T.BooleanType())])
+
+
+def _ingested_lines(spark: SparkSession, state_dir: str, ok: bool) -> DataFrame:
+    path = os.path.join(state_dir, "lines")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], INGESTED_SCHEMA)
-    return spark.read.schema(INGESTED_SCHEMA).parquet(path)
+        return spark.createDataFrame([], _LINE_SCHEMA)
+    return spark.read.schema(_LINE_SCHEMA).parquet(path).filter(F.col("ok") == ok)
+
+
+def ingested(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Typed rows appended by the ingest stream so far."""
+    return _ingested_lines(spark, state_dir, True).select(*INGESTED_SCHEMA.names)
+
+
+def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Bad lines, with their reason, appended by the ingest stream so far."""
+    return _ingested_lines(spark, state_dir, False).select("batch_id", "line_no", "reason")
 
 
 # ---------------------------------------------------------------- current state

@@ -5,10 +5,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pledgeflow.operators import updates as ops
 from pledgeflow.plans import exports
-from pledgeflow.sources import tables
+from pledgeflow.sources import csv_export, tables
 from pledgeflow.streaming import jobs
 from pledgeflow.streaming.sources import stream_folder
 from tests.support import duck_rows, same_multiset, spark_rows
@@ -48,8 +49,12 @@ def test_stream_ingest_restart_matches_batch(spark, sf_small, tmp_path):
     expected = exports.ingest_export_lines(spark, sf_small)
     ok, diff = same_multiset(spark_rows(got), spark_rows(expected))
     assert ok, diff
-    bad = spark.read.parquet(os.path.join(state, "quarantine"))
+    bad = jobs.quarantined(spark, state)
     assert bad.count() == bad.select("batch_id", "line_no").distinct().count() > 0
+    batch_bad = (csv_export.ingest(tables.export_lines(spark, sf_small), batches)
+                 .filter(~F.col("ok")).select("batch_id", "line_no", "reason"))
+    ok, diff = same_multiset(spark_rows(bad), spark_rows(batch_bad))
+    assert ok, diff
 
 
 def test_stream_current_state_restart_matches_sql(spark, sf_small, duck_small, tmp_path):
