@@ -60,7 +60,9 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 def success_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"{c}_key", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer over the three label columns counts their values in a single pass.
+    indexer = StringIndexer(inputCols=[f"{c}_key" for c in CATEGORICAL],
+                            outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     tokens = RegexTokenizer(inputCol="name_text", outputCol="name_tokens", pattern=r"[^\p{L}\p{N}]+")
@@ -71,7 +73,7 @@ def success_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
                                outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                                elasticNetParam=0.0, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, tokens, hashed, numeric, scaled, features, model])
+    return Pipeline(stages=[indexer, encoder, tokens, hashed, numeric, scaled, features, model])
 
 
 def training_rows(df: DataFrame, years: tuple[int, int] = TRAIN_YEARS) -> DataFrame:
