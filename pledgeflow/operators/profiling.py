@@ -92,8 +92,9 @@ def usa_vs_rest(df: DataFrame, rest: DataFrame | None = None,
     if rest is None:
         counts = df.agg(F.count_if(home).alias("USA"), F.count_if(other).alias("Not USA"))
     else:
-        counts = (df.agg(F.count_if(home).alias("USA"))
-                  .crossJoin(rest.agg(F.count_if(other).alias("Not USA"))))
+        return (df.agg(F.count_if(home).cast("bigint").alias("n"), F.lit("USA").alias("usa_or_not"))
+                .unionByName(rest.agg(F.count_if(other).cast("bigint").alias("n"),
+                                      F.lit("Not USA").alias("usa_or_not"))))
     return (counts.unpivot([], ["USA", "Not USA"], "usa_or_not", "n")
             .select(F.col("n").cast("bigint").alias("n"), "usa_or_not"))
 
