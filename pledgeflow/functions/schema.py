@@ -55,3 +55,8 @@ INGESTED_SCHEMA = T.StructType(
     ]
     + list(CAMPAIGN_SCHEMA.fields)
 )
+
+# Every parsed export line: the typed row, why it was rejected (NULL when it was
+# not) and whether it was accepted. Stored partitioned by ``ok``.
+PARSED_LINE_SCHEMA = T.StructType(list(INGESTED_SCHEMA.fields) + [
+    T.StructField("reason", T.StringType()), T.StructField("ok", T.BooleanType())])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pledgeflow.functions.schema import INGESTED_SCHEMA, UPDATE_SCHEMA
+from pledgeflow.functions.schema import INGESTED_SCHEMA, PARSED_LINE_SCHEMA, UPDATE_SCHEMA
 from pledgeflow.operators import updates as ops
 from pledgeflow.plans.workspace import new_run_dir
 from pledgeflow.sources import csv_export, sinks, tables
@@ -75,13 +75,9 @@ def run_ingest(lines: DataFrame, batches: DataFrame, state_dir: str) -> DataFram
     return ingested_rows(spark, state_dir)
 
 
-_LINE_SCHEMA = T.StructType(list(INGESTED_SCHEMA.fields) + [
-    T.StructField("reason", T.StringType()), T.StructField("ok", T.BooleanType())])
-
-
 def _committed_lines(spark: SparkSession, state_dir: str, ok: bool) -> DataFrame:
     log = CommitLog(spark, os.path.join(state_dir, "_ingested"))
-    rows = read_committed(spark, os.path.join(state_dir, "lines"), _LINE_SCHEMA, log)
+    rows = read_committed(spark, os.path.join(state_dir, "lines"), PARSED_LINE_SCHEMA, log)
     return rows.filter(F.col("ok") == ok)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pledgeflow.functions.schema import INGESTED_SCHEMA, UPDATE_SCHEMA
+from pledgeflow.functions.schema import INGESTED_SCHEMA, PARSED_LINE_SCHEMA, UPDATE_SCHEMA
 from pledgeflow.operators import updates as ops
 from pledgeflow.operators.quality import ROW_CONSTRAINTS
 from pledgeflow.sources import csv_export
@@ -108,15 +108,11 @@ def run_ingest_stream(lines: DataFrame, batches: DataFrame, state_dir: str) -> D
     return ingested(spark, state_dir)
 
 
-_LINE_SCHEMA = T.StructType(list(INGESTED_SCHEMA.fields) + [
-    T.StructField("reason", T.StringType()), T.StructField("ok", T.BooleanType())])
-
-
 def _ingested_lines(spark: SparkSession, state_dir: str, ok: bool) -> DataFrame:
     path = os.path.join(state_dir, "lines")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], _LINE_SCHEMA)
-    return spark.read.schema(_LINE_SCHEMA).parquet(path).filter(F.col("ok") == ok)
+        return spark.createDataFrame([], PARSED_LINE_SCHEMA)
+    return spark.read.schema(PARSED_LINE_SCHEMA).parquet(path).filter(F.col("ok") == ok)
 
 
 def ingested(spark: SparkSession, state_dir: str) -> DataFrame:
