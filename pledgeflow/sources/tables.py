@@ -69,6 +69,8 @@ def ingest_table(spark: SparkSession, path: str, schema: T.StructType = CAMPAIGN
     if fmt == "csv":
         return (spark.read.schema(schema)
                 .option("header", True).option("escape", '"').option("mode", "FAILFAST")
+                # Blanks are data: outcome labels differ by a trailing blank.
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
                 .csv(path))
     return spark.read.schema(schema).format(fmt).load(path)
