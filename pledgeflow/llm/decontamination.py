@@ -94,39 +94,46 @@ def _nominated(docs: DataFrame, windows: DataFrame, short_lengths: list[int]) ->
     return every
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, text_key, n_words, n_hit, item_ids): the benchmark passages in each document.
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, text_key, n_hit, item_ids) of the documents that contain benchmark passages.
 
     A word is hit if it lies in an occurrence of a window: ``WINDOW`` consecutive words of an
     item, or all words of a shorter one. ``item_ids`` lists the items with such windows, sorted as
     strings. Items and documents without words take no part; items without an id count for hits
-    but are not listed. Each row of ``docs`` gives one row, whether or not ids repeat or are NULL.
+    but are not listed. ``text_key`` is a hash of the text and tells rows with equal ids apart.
     """
-    text = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     windows = _item_windows(benchmark.select("item_id", "text"))
     short = [r.length for r in windows.where(F.col("length") < WINDOW).select("length").distinct().collect()]
-    nominated = _nominated(_hashed(text, "text").where("size(tokens) > 0"), windows, short)
-    hits = (nominated.join(windows.select("length", "window", "items"), ["length", "window"])
-            .groupBy("doc_id", "text_key")
-            .agg(F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("spans"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")))
+    nominated = _nominated(_hashed(_keyed(docs, id_col, text_col), "text").where("size(tokens) > 0"), windows, short)
     # Sum of the words that each span adds beyond the end of those before it.
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
         lambda a, s: F.struct((a.n + F.greatest(F.lit(0), s.end - F.greatest(s.start, a.upto))).alias("n"),
                               F.greatest(a.upto, s.end).alias("upto")),
         lambda a: a.n)
-    counted = text.select("doc_id", "text_key", F.size(words("text")).cast("bigint").alias("n_words"))
-    found = hits.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), covered.cast("bigint").alias("n_hit"), "item_ids")
-    return (counted.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")), "left")
-            .select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
-                    F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
-
-
-def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document with counts and a digest of the items found in it."""
-    found = contamination(docs, benchmark)
-    return found.select(
-        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"))
+    return (nominated.join(windows.select("length", "window", "items"), ["length", "window"])
+            .groupBy("doc_id", "text_key")
+            .agg(F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("spans"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
+            .select("doc_id", "text_key", covered.cast("bigint").alias("n_hit"), "item_ids"))
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without any benchmark passage, with all their columns."""
+    hits = benchmark_hits(docs, benchmark).select(F.col("doc_id").alias("_hit_doc"), F.col("text_key").alias("_hit_key"))
+    return docs.join(hits, docs["doc_id"].eqNullSafe(F.col("_hit_doc")) & (F.xxhash64(docs["text"]) == F.col("_hit_key")), "left_anti")
+
+
+def contamination_report(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row for each row of ``docs``: its words, those hit, and a digest of the items found in it."""
+    hits = benchmark_hits(docs, benchmark, id_col, text_col).withColumnsRenamed({"doc_id": "_hit_doc", "text_key": "_hit_key"})
+    counted = _keyed(docs, id_col, text_col).select("doc_id", "text_key", F.size(words("text")).cast("bigint").alias("n_words"))
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
+    items = F.coalesce("item_ids", F.array().cast("array<string>"))
+    return (counted.join(hits, F.col("doc_id").eqNullSafe(F.col("_hit_doc")) & (F.col("text_key") == F.col("_hit_key")), "left")
+            .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+                    F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated")))

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeflow.llm import decontamination, language_id, quality, repeated_passages, sharding, simhash, token_files
+from pledgeflow.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    neighbours,
+    quality,
+    repeated_passages,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+)
 from pledgeflow.sources.tables import read_table
 
 SHARDS = 40
@@ -77,3 +88,33 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = language_id.identify(docs, language_id.train(docs.where(_fold(4) != 2)))
     return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_mixture(docs: DataFrame) -> mixing.Mixture:
+    """Rates that lift the smaller languages of a corpus, learned from its language labels."""
+    return mixing.Mixture(mixing.train_domains(docs, "lang")).fit(docs)
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling rate of each document for a corpus with smoothed language weights."""
+    docs = read_table(spark, data_dir, "documents")
+    return language_mixture(docs).rates(docs)
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret in the documents with the forest's verdict.
+
+    Findings are labelled by how they are written: a quoted value assigned to a name that stands for a
+    credential is a secret, a bare string is a false alarm, and anything else stays unlabelled.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.features(secret_scan.candidates(docs), secret_scan.dictionary(docs))
+    told = F.when((F.col("assigned") + F.col("quoted") + F.col("credential_word")) == 3, 1).when(
+        (F.col("assigned") + F.col("quoted") + F.col("credential_word")) == 0, 0)
+    return secret_scan.judge(found, secret_scan.train(found.withColumn("secret", told)))

@@ -2,7 +2,7 @@
 
 Words get vectors by random indexing: each has a fixed sparse random vector, and adds up those
 of the words around it. A document is the mean and the spread of its words' vectors and the
-likeness of neighbouring ones. A network of two layers turns that into a probability, which a
+share of words that return at once. A network of two layers turns that into a probability, which a
 temperature fitted on rows kept out of training makes honest.
 """
 
@@ -76,17 +76,17 @@ def context_sums(buckets: np.ndarray, index: np.ndarray, into: np.ndarray) -> No
 
 
 def pooled(text: str, vectors: np.ndarray, buckets: _Buckets) -> np.ndarray:
-    """Mean and standard deviation of the word vectors of a whole text, and how alike neighbours are; zeros without words."""
-    total, squares, alike, count = np.zeros(_DIMENSIONS), np.zeros(_DIMENSIONS), 0.0, 0
+    """Mean and standard deviation of the word vectors of a whole text, and how often a word returns at once; zeros without words."""
+    total, squares, returns, count = np.zeros(_DIMENSIONS), np.zeros(_DIMENSIONS), 0, 0
     for piece in _pieces(text, buckets):
         rows = vectors[piece]
         total += rows.sum(axis=0)
         squares += np.einsum("ij,ij->j", rows, rows)
-        alike += float(np.einsum("ij,ij->", rows[1:], rows[:-1]))
+        returns += np.count_nonzero((piece[2:] == piece[1:-1]) | (piece[2:] == piece[:-2]))
         count += len(piece)
     mean = total / max(1, count)
     deviation = np.sqrt(np.maximum(0, squares / max(1, count) - mean * mean))
-    return np.r_[mean, deviation, alike / max(1e-9, squares.sum())].astype(np.float32)
+    return np.r_[mean, deviation, returns / max(1, count)].astype(np.float32)
 
 
 class QualityNetwork:

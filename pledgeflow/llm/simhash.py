@@ -111,3 +111,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
               .select("fp", F.coalesce("root", "first_doc").alias("component_id")))
     return (every.join(groups, "fp", "left")
             .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Documents without an id stay. Rows that share an id are one document and stay or go together.
+    """
+    copies = near_duplicates(docs, shingle_words).where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti")
