@@ -23,6 +23,7 @@ from pledgeflow.llm import (
     simhash,
     token_files,
 )
+from pledgeflow.llm.common import stored
 from pledgeflow.sources.tables import read_table
 
 SHARDS = 40
@@ -114,7 +115,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     credential is a secret, a bare string is a false alarm, and anything else stays unlabelled.
     """
     docs = read_table(spark, data_dir, "documents")
-    found = secret_scan.features(secret_scan.candidates(docs), secret_scan.dictionary(docs))
+    found = stored(secret_scan.features(secret_scan.candidates(docs), secret_scan.dictionary(docs)), "secret_scan")
     told = F.when((F.col("assigned") + F.col("quoted") + F.col("credential_word")) == 3, 1).when(
         (F.col("assigned") + F.col("quoted") + F.col("credential_word")) == 0, 0)
     return secret_scan.judge(found, secret_scan.train(found.withColumn("secret", told)))

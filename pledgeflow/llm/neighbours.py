@@ -83,8 +83,7 @@ class ClusterTree:
 
     def calibrate(self, sample: np.ndarray, queries: np.ndarray, k: int, recall: float) -> None:
         """Widen the search until the sample queries find ``recall`` of their k true neighbours in the sample."""
-        leaf, order = self.leaf_of(sample), {}
-        ranks = []
+        leaf, ranks = self.leaf_of(sample), []
         for query in queries:
             order = {node: n for n, node in enumerate(self.leaves_for(query, len(self.leaves)), 1)}
             nearest = np.argsort(-(sample @ query), kind="stable")[:k]
@@ -121,10 +120,9 @@ def _compare(k: int):
     def run(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        x, ids = np.stack(rows["vec"]), rows["vec_id"].to_numpy()
-        out = []
-        for query_id, query in zip(queries["query_id"], queries["query"]):
-            rough = x @ query
+        x, ids, asked = np.stack(rows["vec"]), rows["vec_id"].to_numpy(), np.stack(queries["query"])
+        chosen, scores, counts = [], [], []
+        for query_id, query, rough in zip(queries["query_id"], asked, asked @ x.T):
             if len(rough) > k + 1:  # leave room for rounding, then rank by sums taken in one fixed order
                 near = np.flatnonzero(rough >= np.partition(rough, -k - 1)[-k - 1] - 1e-9 * np.abs(rough).max())
             else:
@@ -132,13 +130,15 @@ def _compare(k: int):
             near = near[ids[near] != query_id]
             exact = (x[near] * query).sum(axis=1)
             best = np.lexsort((ids[near], -exact))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": exact[best]}))
-        return pd.concat(out)
+            chosen.append(ids[near][best])
+            scores.append(exact[best])
+            counts.append(len(best))
+        return pd.DataFrame({"query_id": np.repeat(queries["query_id"].to_numpy(), counts), "vec_id": np.concatenate(chosen), "score": np.concatenate(scores)})
 
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.94, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest vectors found for each query but itself.
 
     ``queries`` holds rows of ``vectors``. Vectors that are NULL, zero or not finite take no part. Of
