@@ -25,11 +25,14 @@ _SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 _SPLIT = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
+def _trimmed(text: Column | str) -> Column:
+    """The text without separators at its ends; empty if it has no word."""
+    return F.btrim(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), F.lit(_SEPARATORS))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text: runs of ASCII letters, digits and non-ASCII characters; none for NULL."""
-    text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(_SEPARATORS))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, _SPLIT)).otherwise(F.array().cast("array<string>"))
+    return F.when(F.length(_trimmed(text)) > 0, F.split(_trimmed(text), _SPLIT)).otherwise(F.array().cast("array<string>"))
 
 
 def _lower(text: Column) -> Column:
@@ -37,8 +40,8 @@ def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _span(tokens: str, start: Column, length: Column | int) -> Column:
-    return _lower(F.array_join(F.slice(F.col(tokens), start + 1, F.lit(length) if isinstance(length, int) else length), " "))
+def _span(tokens: str, start: Column, length: Column) -> Column:
+    return _lower(F.array_join(F.slice(F.col(tokens), start + 1, length), " "))
 
 
 def _hash_of(start: Column, length: int) -> Column:
@@ -72,26 +75,29 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _nominated(docs: DataFrame, windows: DataFrame, short_lengths: list[int]) -> DataFrame:
-    """(doc_id, text_key, length, start, window): document windows that may occur in the benchmark."""
-    start = F.col("start")
-    places = docs.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("tokens") - 1)))
+    """(doc_id, text_key, length, start, window): document windows that may occur in the benchmark.
+
+    Only numbers and hashes are joined with the benchmark; the words come back for documents with hits.
+    """
+    start, size = F.col("start"), F.size("hashes")
+    places = _hashed(docs, "text").withColumn("start", F.explode(F.sequence(F.lit(0), F.size("tokens") - 1))).drop("tokens")
     # A fingerprint is kept where it changes and at every sixth window, so it stands for the next few windows only.
-    kept = (places.where(start <= F.size("tokens") - WINDOW)
-            .withColumn("hash", _fingerprint(start))
-            .where((start % _SPREAD == 0) | (F.col("hash") != _fingerprint(start - 1))))
+    kept = (places.where(start <= size - WINDOW)
+            .select("doc_id", "text_key", "start", F.least(start + _SPREAD - 1, size - WINDOW).alias("last"),
+                    _fingerprint(start).alias("hash"), _fingerprint(start - 1).alias("before"))
+            .where((start % _SPREAD == 0) | (F.col("hash") != F.col("before"))).drop("before"))
     known = windows.where(F.col("length") == WINDOW).select("hash").distinct()
-    found = [kept.join(known, "hash", "left_semi")
-             .withColumn("start", F.explode(F.sequence(start, F.least(start + _SPREAD - 1, F.size("tokens") - WINDOW))))
-             .select("doc_id", "text_key", F.lit(WINDOW).alias("length"), "start", _span("tokens", start, WINDOW).alias("window"))]
+    spots = (kept.join(known, "hash", "left_semi")
+             .select("doc_id", "text_key", F.lit(WINDOW).alias("length"), F.explode(F.sequence(start, F.col("last"))).alias("start")))
     for n in short_lengths:
         known = windows.where(F.col("length") == n).select("hash").distinct()
-        found.append(places.where(start <= F.size("tokens") - n).withColumn("hash", _hash_of(start, n))
-                     .join(known, "hash", "left_semi")
-                     .select("doc_id", "text_key", F.lit(n).alias("length"), "start", _span("tokens", start, n).alias("window")))
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    return every
+        found = places.where(start <= size - n).select("doc_id", "text_key", F.lit(n).alias("length"), "start", _hash_of(start, n).alias("hash"))
+        spots = spots.union(found.join(known, "hash", "left_semi").drop("hash"))
+    by_text = spots.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_set(F.struct("length", "start")).alias("spots"))
+    return (docs.join(by_text, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
+            .select("doc_id", "text_key", words("text").alias("tokens"), "spots")
+            .select("doc_id", "text_key", "tokens", F.inline("spots"))
+            .select("doc_id", "text_key", "length", "start", _span("tokens", start, F.col("length")).alias("window")))
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -108,7 +114,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     """
     windows = _item_windows(benchmark.select("item_id", "text"))
     short = [r.length for r in windows.where(F.col("length") < WINDOW).select("length").distinct().collect()]
-    nominated = _nominated(_hashed(_keyed(docs, id_col, text_col), "text").where("size(tokens) > 0"), windows, short)
+    nominated = _nominated(_keyed(docs, id_col, text_col).where(F.length(_trimmed("text")) > 0), windows, short)
     # Sum of the words that each span adds beyond the end of those before it.
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),

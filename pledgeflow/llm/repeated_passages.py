@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgeflow.llm.common import raw_texts, stored
+from pledgeflow.llm.common import cut_lineage, raw_texts, stored
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -177,8 +177,9 @@ def repeated_windows(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame
     ``docs`` has doc_id, text_key (a hash of the text) and text.
     """
     offers = stored(_offers(docs.where("doc_id is not null"), window), "repeated_passages")
-    repeats = (offers.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-               .where("first < last").select("key", "first"))
+    # Written first, so that the join below shuffles both sides and Spark can split a passage found everywhere.
+    repeats = cut_lineage(offers.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                          .where("first < last").select("key", "first"))
     again = offers.join(repeats, "key")
     # A copy of an earlier text goes as a whole, and all its windows also start in the earlier one.
     copies = again.where("at = -1 and first < doc_id").select("doc_id", "text_key").distinct()
@@ -187,8 +188,8 @@ def repeated_windows(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame
     candidates = stored(docs.join(survivors.hint("shuffle_hash"), ["doc_id", "text_key"])
                         .select("doc_id", "text_key", "text", "at"), "repeated_passages")
     found = _windows(candidates, window)
-    first = (found.groupBy("key", "more").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("key", "more", "first"))
+    first = cut_lineage(found.groupBy("key", "more").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                        .where("first < last").select("key", "more", "first"))
     starts = (found.join(first, ["key", "more"]).where("first < doc_id")
               .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
     return candidates, starts, copies
