@@ -2,11 +2,11 @@
 
 Exact percentiles follow the continuous definition: over the group's non-NULL
 values v1 <= ... <= vm the p-th percentile sits at position 1 + p(m - 1),
-interpolated linearly between neighbours, and is NULL when m = 0. Spark's
-``percentile`` aggregate computes exactly that. It keeps one count per distinct
-value per group and merges partial buffers across the shuffle, so many repeated
-values (whole-dollar goals) cost little; all requested probabilities of one column
-are asked for in a single aggregate so the value map is built once.
+interpolated linearly between neighbours, and is NULL when m = 0.
+
+Spark's own exact aggregate keeps all distinct values of a group in one task. Here a
+bounded sketch first brackets each wanted rank; one more pass counts the rows below
+the bracket and, by value, those inside it, so a task sees a thin slice of a group.
 
 Approximate quantiles use ``percentile_approx`` (a Greenwald-Khanna sketch with
 bounded memory per group) and are opt-in.
@@ -16,21 +16,74 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from pledgeflow.plans.workspace import new_run_dir
+
 # Relative rank error 1/accuracy of percentile_approx; 10,000 keeps the rank
 # within 0.0001 m of the requested position.
 APPROX_ACCURACY = 10_000
 
 
-def exact_percentiles(c: str | Column, probs: Sequence[float]) -> Column:
-    """Array of exact interpolated percentiles of a column, one per probability."""
-    return F.percentile(c if isinstance(c, Column) else F.col(c), [float(p) for p in probs])
+# A bracket reaches this many sketch errors to either side of the wanted rank.
+_BRACKET_ACCURACY = 5_000
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], measures: dict[str, Column], probs: Sequence[float]) -> DataFrame:
+    """One row per group: the struct ``_group`` of its keys and, per measure, an array of exact percentiles.
+
+    Groups without any value of any measure have no row. The result is written to the
+    job's folder, so Spark knows its size when it joins it.
+    """
+    spark = df.sparkSession
+    values = F.array(*(F.struct(F.lit(m).alias("_m"), v.cast("double").alias("_v")) for m, v in measures.items()))
+    rows = df.select(_group(keys).alias("_group"), F.inline(values)).where("_v is not null")
+    width = 2.0 / _BRACKET_ACCURACY
+    sketch = rows.groupBy("_group", "_m").agg(
+        F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", [max(0.0, p - width) for p in probs], _BRACKET_ACCURACY).alias("_lo"),
+        F.percentile_approx("_v", [min(1.0, p + width) for p in probs], _BRACKET_ACCURACY).alias("_hi"))
+    # Below this size the sketch error is less than the step between two ranks: take the whole group.
+    small = F.col("_n") <= 2 * _BRACKET_ACCURACY
+    brackets = _stored(sketch.select("_group", "_m", "_n", F.array(*(
+        F.struct(F.lit(i).alias("_i"), F.when(small, F.col("_min")).otherwise(F.col("_lo")[i]).alias("_from"),
+                 F.when(small, F.col("_max")).otherwise(F.col("_hi")[i]).alias("_to")) for i in range(len(probs)))).alias("_b")))
+    counted = (rows.join(brackets, ["_group", "_m"])
+               .select("_group", "_m", "_n", "_v", F.inline("_b")).where("_v <= _to")
+               # All rows below a bracket are counted under one NULL.
+               .select("_group", "_m", "_n", "_i", F.when(F.col("_v") >= F.col("_from"), F.col("_v")).alias("_v"))
+               .groupBy("_group", "_m", "_n", "_i", "_v").agg(F.count(F.lit(1)).alias("_rows")))
+    upto = F.sum("_rows").over(W.partitionBy("_group", "_m", "_i").orderBy(F.asc_nulls_first("_v")))
+    place = F.array(*map(F.lit, map(float, probs)))[F.col("_i")] * (F.col("_n") - 1)
+    found = (counted.select("_group", "_m", "_i", "_v", upto.alias("_upto"), place.alias("_place"))
+             .groupBy("_group", "_m", "_i", "_place")
+             .agg(F.min(F.when(F.col("_upto") > F.floor("_place"), F.col("_v"))).alias("_a"),
+                  F.min(F.when(F.col("_upto") > F.ceil("_place"), F.col("_v"))).alias("_b")))
+    part = F.col("_place") - F.floor("_place")
+    value = F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(F.col("_a") * (1 - part) + F.col("_b") * part)
+    at = lambda m, i: F.max(F.when((F.col("_m") == m) & (F.col("_i") == i), F.col("_p")))
+    return _stored(found.select("_group", "_m", "_i", value.alias("_p")).groupBy("_group")
+                   .agg(*(F.array(*(at(m, i) for i in range(len(probs)))).alias(m) for m in measures)))
+
+
+def with_percentiles(summary: DataFrame, df: DataFrame, keys: Sequence[str], measures: dict[str, Column],
+                     probs: Sequence[float]) -> DataFrame:
+    """Add the exact percentiles of ``df`` to a summary that has one row per group of it."""
+    found = exact_percentiles(df, keys, measures, probs)
+    return summary.withColumn("_group", _group(keys)).join(found, "_group", "left").drop("_group")
+
+
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value, in which NULLs are equal."""
+    return F.struct(F.lit(0).alias("_"), *keys)
 
 
-def exact_percentile(c: str | Column, p: float) -> Column:
-    return F.percentile(c if isinstance(c, Column) else F.col(c), float(p))
+def _stored(df: DataFrame) -> DataFrame:
+    path = new_run_dir(df.sparkSession, "percentiles")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def approx_percentiles(c: str | Column, probs: Sequence[float], accuracy: int = APPROX_ACCURACY) -> Column:

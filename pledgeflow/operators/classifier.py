@@ -88,11 +88,15 @@ def scoring_rows(df: DataFrame, year: int = SCORE_YEAR) -> DataFrame:
     return launch_features(labelled(df.filter(in_year(year))))
 
 
-def fit(df: DataFrame, years: tuple[int, int] = TRAIN_YEARS) -> PipelineModel:
-    return success_pipeline().fit(training_rows(df, years))
+def fit(df: DataFrame, years: tuple[int, int] = TRAIN_YEARS) -> PipelineModel | None:
+    """The fitted model, or None if no campaign was decided in the training years."""
+    rows = training_rows(df, years)
+    return None if rows.isEmpty() else success_pipeline().fit(rows)
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """(id, launched, p_success) for feature rows."""
+def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """(id, launched, p_success) for feature rows; without a model every chance is 0.5."""
+    if model is None:
+        return rows.select("id", "launched", F.lit(0.5).alias("p_success"))
     return (model.transform(rows)
             .select("id", "launched", vector_to_array("probability")[1].alias("p_success")))

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgeflow.functions.stats import exact_percentile
+from pledgeflow.functions.stats import with_percentiles
 from pledgeflow.functions.terms import (
     MIN_GOAL,
     SKIP_YEARS,
@@ -96,6 +96,11 @@ def overall_success_pct(df: DataFrame, skip_years: Iterable[int] = SKIP_YEARS,
 
 
 
+def _with_medians(summary: DataFrame, rows: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    found = with_percentiles(summary, rows, keys, measures, [0.5])
+    return found.withColumns({m: F.get(m, F.lit(0)) for m in measures})
+
+
 def outcome_profile(df: DataFrame, keys: Sequence[str], completion_scale: float,
                     completion_name: str) -> DataFrame:
     """Outcome profile of decided campaigns per ``keys`` and outcome.
@@ -107,12 +112,11 @@ def outcome_profile(df: DataFrame, keys: Sequence[str], completion_scale: float,
     g = rows.groupBy(*keys, "project_state").agg(
         F.sum(duration_days()).alias("_d_sum"),
         F.count(duration_days()).alias("_d_cnt"),
-        exact_percentile("goal", 0.5).alias("_m_goal"),
-        exact_percentile("pledged", 0.5).alias("_m_pledged"),
-        exact_percentile(surplus(), 0.5).alias("_m_surplus"),
-        exact_percentile(completion() * F.lit(float(completion_scale)), 0.5).alias("_m_completion"),
         F.avg("backers").alias("_avg_backers"),
     )
+    g = _with_medians(g, rows, [*keys, "project_state"], {
+        "_m_goal": F.col("goal"), "_m_pledged": F.col("pledged"), "_m_surplus": surplus(),
+        "_m_completion": completion() * F.lit(float(completion_scale))})
     return (g.select(
         *keys, "project_state",
         truncated_mean(F.col("_d_sum"), F.col("_d_cnt")).alias("avg_days"),
@@ -148,14 +152,13 @@ def outcome_profile_by_year(df: DataFrame) -> DataFrame:
                     duration_days().alias("_d")))
     by_year = rows.groupBy("year", "category", "project_state").agg(
         F.sum("_d").alias("_d_sum"), F.count("_d").alias("_d_cnt"),
-        exact_percentile("goal", 0.5).alias("_m_goal"),
-        exact_percentile("pledged", 0.5).alias("_m_pledged"),
         F.avg("backers").alias("_avg_backers"),
     )
-    by_sub = rows.groupBy("category", "subcategory", "project_state").agg(
-        exact_percentile(surplus(), 0.5).alias("_m_surplus"),
-        exact_percentile(completion() * F.lit(100.0), 0.5).alias("_m_completion"),
-    )
+    by_year = _with_medians(by_year, rows, ["year", "category", "project_state"],
+                            {"_m_goal": F.col("goal"), "_m_pledged": F.col("pledged")})
+    by_sub = _with_medians(rows.select("category", "subcategory", "project_state").distinct(), rows,
+                           ["category", "subcategory", "project_state"],
+                           {"_m_surplus": surplus(), "_m_completion": completion() * F.lit(100.0)})
     combos = rows.select("year", "category", "subcategory", "project_state").distinct().alias("k")
     y = by_year.alias("y")
     s = by_sub.alias("s")

@@ -16,10 +16,12 @@ from pledgeflow.sources import sinks
 def train_and_score(rows: DataFrame, out_dir: str) -> DataFrame:
     """Fit on decided campaigns launched 2010-2016, save the model, write 2017 scores."""
     model = classifier.fit(rows)
-    model_path = os.path.join(out_dir, "model")
-    model.write().save(model_path)
+    if model is not None:
+        model_path = os.path.join(out_dir, "model")
+        model.write().save(model_path)
+        model = PipelineModel.load(model_path)
     scores_path = os.path.join(out_dir, "scores")
-    sinks.write_new_table(classifier.score(PipelineModel.load(model_path), classifier.scoring_rows(rows)),
+    sinks.write_new_table(classifier.score(model, classifier.scoring_rows(rows)),
                           scores_path)
     return rows.sparkSession.read.parquet(scores_path)
 

@@ -67,7 +67,7 @@ def run_ingest(lines: DataFrame, batches: DataFrame, state_dir: str) -> DataFram
     """
     spark = lines.sparkSession
     log = CommitLog(spark, os.path.join(state_dir, "_ingested"))
-    pending = lines.join(log.applied_batches(), "batch_id", "left_anti")
+    pending = log.unapplied(lines)
     run = _run_id()
     (csv_export.ingest(pending, batches).write.mode("errorifexists").partitionBy("ok")
      .parquet(os.path.join(state_dir, "lines", f"run_id={run}")))
@@ -101,8 +101,8 @@ def run_gate(updates: DataFrame, state_dir: str) -> DataFrame:
     """Check every batch against the row constraints; append accepted ones to the history.
 
     Returns the gate report (one row per batch). Accepted batches not yet in the
-    history are appended to ``state_dir/history``; rejected batches are recorded
-    with their counts in ``state_dir/rejected``.
+    history are appended to ``state_dir/history``. The rows of rejected batches go to
+    ``state_dir/rejected_rows`` and their counts to ``state_dir/rejected``, once per batch.
     """
     spark = updates.sparkSession
     log = CommitLog(spark, os.path.join(state_dir, "_appended"))
@@ -110,16 +110,25 @@ def run_gate(updates: DataFrame, state_dir: str) -> DataFrame:
     report_path = os.path.join(state_dir, "reports", f"run_id={run}")
     ops.batch_gate(updates).write.mode("errorifexists").parquet(report_path)
     report = spark.read.parquet(report_path)
-    new_ok = (report.filter("accepted").select("batch_id")
-              .join(log.applied_batches(), "batch_id", "left_anti"))
+    new_ok = log.unapplied(report.filter("accepted").select("batch_id"))
     (updates.join(new_ok, "batch_id", "left_semi")
      .write.mode("errorifexists").parquet(os.path.join(state_dir, "history", f"run_id={run}")))
-    (report.filter(~F.col("accepted"))
-     .write.mode("errorifexists").parquet(os.path.join(state_dir, "rejected", f"run_id={run}")))
+    refused = CommitLog(spark, os.path.join(state_dir, "_rejected"))
+    new_bad = refused.unapplied(report.filter(~F.col("accepted")))
+    (updates.join(new_bad.select("batch_id"), "batch_id", "left_semi")
+     .write.mode("errorifexists").parquet(os.path.join(state_dir, "rejected_rows", f"run_id={run}")))
+    new_bad.write.mode("errorifexists").parquet(os.path.join(state_dir, "rejected", f"run_id={run}"))
     log.append(new_ok, run)
+    refused.append(new_bad.select("batch_id"), run)
     return report
 
 
+def rejected_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The quarantined rows of all rejected batches, each batch once."""
+    log = CommitLog(spark, os.path.join(state_dir, "_rejected"))
+    return read_committed(spark, os.path.join(state_dir, "rejected_rows"), UPDATE_SCHEMA, log)
+
+
 def gate_history(spark: SparkSession, state_dir: str) -> DataFrame:
     log = CommitLog(spark, os.path.join(state_dir, "_appended"))
     return read_committed(spark, os.path.join(state_dir, "history"), UPDATE_SCHEMA, log)
@@ -148,7 +157,7 @@ def run_merge(campaigns: DataFrame, updates: DataFrame, state_dir: str) -> DataF
     """
     spark = campaigns.sparkSession
     log = CommitLog(spark, os.path.join(state_dir, "_applied"))
-    new_rows = updates.join(log.applied_batches(), "batch_id", "left_anti")
+    new_rows = log.unapplied(updates)
     previous = current_state(spark, state_dir)
     base = ops.as_versions(campaigns) if previous is None else ops.current_state_as_versions(previous)
     merged = ops.latest_versions(base.unionByName(new_rows.select(*ops.UPDATE_COLUMNS)))
@@ -171,9 +180,10 @@ def current_outcomes(campaigns: DataFrame, updates: DataFrame, state_dir: str) -
     return ops.outcomes_by_category(current)
 
 
-def current_outcomes_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_outcomes_by_category(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Outcome counts per category, from the current-state table in ``state_dir`` if there is one."""
     return current_outcomes(tables.campaigns(spark, data_dir), tables.campaign_updates(spark, data_dir),
-                            new_run_dir(spark, "current_outcomes_by_category"))
+                            state_dir or new_run_dir(spark, "current_outcomes_by_category"))
 
 
 

@@ -41,6 +41,12 @@ class CommitLog:
     def applied_batches(self) -> DataFrame:
         return self.entries().select("batch_id").distinct()
 
+    def unapplied(self, rows: DataFrame) -> DataFrame:
+        """Rows of batches not in the log. Without a log that is all of them, and nothing is joined or shuffled."""
+        if not path_exists(self.spark, self.path):
+            return rows
+        return rows.join(self.applied_batches(), "batch_id", "left_anti")
+
     def committed_runs(self) -> DataFrame:
         return self.entries().select("run_id").distinct()
 

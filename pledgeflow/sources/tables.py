@@ -2,9 +2,9 @@
 
 A data folder holds one Parquet dataset per table (``campaigns.parquet``,
 ``campaign_updates.parquet``, ``export_lines.parquet``, ``export_batches.parquet``).
-Readers apply the declared schema, so a file written with a wider or reordered
-schema still yields the columns the operators expect, and Spark prunes unused
-columns and pushes filters into the scan.
+Readers give the declared columns their declared types and keep all others, so nothing
+that a source adds is lost in copies and backups. Spark prunes unused columns and
+pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pledgeflow.functions.schema import (
@@ -34,12 +35,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
-    reader = spark.read
-    schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    """Read one table of a data folder: its declared columns first, then any others it has."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    declared = TABLE_SCHEMAS.get(name)
+    if declared is None:
+        return rows
+    there = {f.name: f.dataType for f in rows.schema}
+    known = [F.col(f.name) if there.get(f.name) == f.dataType
+             else (F.col(f.name) if f.name in there else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared]
+    return rows.select(*known, *(c for c in there if c not in declared.names))
 
 
 def campaigns(spark: SparkSession, data_dir: str) -> DataFrame:

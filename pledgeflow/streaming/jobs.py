@@ -217,13 +217,14 @@ def release_accepted(spark: SparkSession, state_dir: str) -> DataFrame:
     ok = report.filter("accepted").select("batch_id")
     staged = (spark.read.schema(UPDATE_SCHEMA).parquet(os.path.join(state_dir, "staged"))
               .withColumn("_file", F.input_file_name()))
-    done = _released(spark, state_dir).select("batch_id", F.col("file").alias("_file"))
-    fresh = (staged.join(ok, "batch_id", "left_semi")
-             .join(done, ["batch_id", "_file"], "left_anti"))
+    fresh = staged.join(ok, "batch_id", "left_semi")
+    if path_exists(spark, os.path.join(state_dir, "_released")):
+        done = _released(spark, state_dir).select("batch_id", F.col("file").alias("_file"))
+        fresh = fresh.join(done, ["batch_id", "_file"], "left_anti")
     run = uuid.uuid4().hex
     out = os.path.join(state_dir, "history", f"run_id={run}")
     fresh.drop("_file").write.mode("errorifexists").parquet(out)
-    # The pairs are read back from what was released, so the log names exactly those files.
+    # Staged files never change, so the same plan names exactly the files just released.
     (fresh.select("batch_id", F.col("_file").alias("file")).distinct()
      .withColumn("run_id", F.lit(run))
      .write.mode("append").parquet(os.path.join(state_dir, "_released")))
@@ -231,14 +232,18 @@ def release_accepted(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Rows released to the history table by committed releases."""
+    """Rows released to the history table, of batches that the gate accepts as of now.
+
+    A batch whose later piece brings a violation is rejected whole: the rows released before no longer show.
+    """
     path = os.path.join(state_dir, "history")
     if not path_exists(spark, path):
         return spark.createDataFrame([], UPDATE_SCHEMA)
     full = T.StructType(list(UPDATE_SCHEMA.fields) + [T.StructField("run_id", T.StringType())])
     runs = _released(spark, state_dir).select("run_id").distinct()
     return (spark.read.schema(full).parquet(path)
-            .join(runs, "run_id", "left_semi").select(*UPDATE_SCHEMA.names))
+            .join(runs, "run_id", "left_semi")
+            .join(gate_report(spark, state_dir).filter("accepted"), "batch_id", "left_semi").select(*UPDATE_SCHEMA.names))
 
 
 def run_gate_stream(updates: DataFrame, state_dir: str) -> DataFrame:
