@@ -47,7 +47,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], measures: dict[str, Co
         F.percentile_approx("_v", [min(1.0, p + width) for p in probs], _BRACKET_ACCURACY).alias("_hi"))
     # Below this size the sketch error is less than the step between two ranks: take the whole group.
     small = F.col("_n") <= 2 * _BRACKET_ACCURACY
-    brackets = _stored(sketch.select("_group", "_m", "_n", F.array(*(
+    brackets = stored_summary(sketch.select("_group", "_m", "_n", F.array(*(
         F.struct(F.lit(i).alias("_i"), F.when(small, F.col("_min")).otherwise(F.col("_lo")[i]).alias("_from"),
                  F.when(small, F.col("_max")).otherwise(F.col("_hi")[i]).alias("_to")) for i in range(len(probs)))).alias("_b")))
     counted = (rows.join(brackets, ["_group", "_m"])
@@ -64,7 +64,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], measures: dict[str, Co
     part = F.col("_place") - F.floor("_place")
     value = F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(F.col("_a") * (1 - part) + F.col("_b") * part)
     at = lambda m, i: F.max(F.when((F.col("_m") == m) & (F.col("_i") == i), F.col("_p")))
-    return _stored(found.select("_group", "_m", "_i", value.alias("_p")).groupBy("_group")
+    return stored_summary(found.select("_group", "_m", "_i", value.alias("_p")).groupBy("_group")
                    .agg(*(F.array(*(at(m, i) for i in range(len(probs)))).alias(m) for m in measures)))
 
 
@@ -80,7 +80,8 @@ def _group(keys: Sequence[str]) -> Column:
     return F.struct(F.lit(0).alias("_"), *keys)
 
 
-def _stored(df: DataFrame) -> DataFrame:
+def stored_summary(df: DataFrame) -> DataFrame:
+    """Write one row per group and read it back, so that Spark knows its size when it joins it."""
     path = new_run_dir(df.sparkSession, "percentiles")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,7 +30,7 @@ def col(c: str | Column) -> Column:
 
 def not_zero_goal(goal: str = "goal") -> Column:
     """True unless the goal is exactly zero; NULL goals are kept."""
-    return F.coalesce(F.col(goal) != F.lit(0.0), F.lit(True))
+    return (F.col(goal) != F.lit(0.0)) | F.col(goal).isNull()
 
 
 def clean_rows(df: DataFrame, goal: str = "goal") -> DataFrame:

@@ -113,8 +113,8 @@ def null_audit(df: DataFrame, audited: Sequence[str] = AUDITED_COLUMNS,
 
 
 def out_of_range_condition() -> Column:
-    return F.coalesce(
-        (F.col("goal") <= 0) | (F.col("pledged") < 0) | (F.col("backers") < 0), F.lit(False))
+    """True for a row out of range; false or NULL for others, so it suits filters and reaches the scan."""
+    return (F.col("goal") <= 0) | (F.col("pledged") < 0) | (F.col("backers") < 0)
 
 
 def out_of_range_rows(df: DataFrame) -> DataFrame:
