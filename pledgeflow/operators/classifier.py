@@ -10,6 +10,9 @@ pipeline can be saved and reloaded.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
@@ -20,11 +23,11 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgeflow.functions.terms import duration_days, in_year, is_decided, is_successful
+from pledgeflow.functions.terms import duration_days, full_years, in_year, is_decided, is_successful, outcome
 
 CATEGORICAL = ("category", "subcategory", "country")
 NUMERIC = ("log_goal", "goal_missing", "days", "days_missing", "launch_month", "launch_hour",
@@ -94,9 +97,56 @@ def fit(df: DataFrame, years: tuple[int, int] = TRAIN_YEARS) -> PipelineModel |
     return None if rows.isEmpty() else success_pipeline().fit(rows)
 
 
-def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """(id, launched, p_success) for feature rows; without a model every chance is 0.5."""
+def with_chance(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Feature rows with ``p_success``; without a model every chance is 0.5."""
     if model is None:
-        return rows.select("id", "launched", F.lit(0.5).alias("p_success"))
-    return (model.transform(rows)
-            .select("id", "launched", vector_to_array("probability")[1].alias("p_success")))
+        return rows.withColumn("p_success", F.lit(0.5))
+    return model.transform(rows).withColumn("p_success", vector_to_array("probability")[1])
+
+
+def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """(id, launched, p_success) for feature rows."""
+    return with_chance(model, rows).select("id", "launched", "p_success")
+
+
+def accuracy_by_segment(model: PipelineModel | None, rows: DataFrame, segment: str = "category") -> DataFrame:
+    """How often the model is right per segment, next to the share of the commoner outcome."""
+    n, good = F.col("n"), F.col("n_successful")
+    right = (F.col("p_success") >= 0.5) == (F.col("label") == 1.0)
+    return (with_chance(model, rows).groupBy(segment)
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("n_successful"), F.count_if(right).alias("n_correct"))
+            .withColumns({"accuracy": F.col("n_correct") / n, "majority_share": F.greatest(good, n - good) / n})
+            .orderBy(F.asc_nulls_first(segment)))
+
+
+def success_factors(df: DataFrame) -> DataFrame:
+    """The separate effect of category, country, goal and length on the odds of success.
+
+    A logistic regression over decided campaigns of full years, with half the squared effects as its
+    penalty. Each effect is an odds ratio with the others held equal: of a label against the most
+    frequent one, of a tenfold goal, or of 30 more days. Labels are compared without case and surrounding
+    blanks; their number must be small. There are no rows if one of the outcomes is missing.
+    """
+    known = full_years() & is_decided() & F.expr("goal > 0 and deadline >= launched and category is not null and country is not null")
+    rows = df.filter(known).select(outcome("category").alias("category"), outcome("country").alias("country"), F.log10("goal").alias("goal"),
+                                   (duration_days() / 30).alias("duration"), is_successful().cast("double").alias("label"))
+    counts = rows.groupBy("category", "country", "label").agg(F.count(F.lit(1)).alias("n")).collect()  # bounded by the labels
+    total = sum(r.n for r in counts)
+    effects, inputs = [], []
+    for factor in ("category", "country"):
+        sizes = Counter()
+        for r in counts:
+            sizes[r[factor]] += r.n
+        levels = sorted(sizes, key=lambda level: (-sizes[level], level))
+        effects += [(factor, level, sizes[level]) for level in levels]
+        inputs += [(F.col(factor) == level).cast("double") for level in levels[1:]]
+    schema = "factor string, level string, n bigint, odds_ratio double"
+    if len({r.label for r in counts}) < 2:
+        return df.sparkSession.createDataFrame([], schema)
+    features = rows.select("label", array_to_vector(F.array(*inputs, "goal", "duration")).alias("features"))
+    fitted = LogisticRegression(regParam=1.0 / total, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-12).fit(features)
+    sizes_of_effects = iter(fitted.coefficients)
+    base = {effects[0][:2], next(e[:2] for e in effects if e[0] == "country")}
+    found = [(*e, 1.0 if e[:2] in base else math.exp(next(sizes_of_effects))) for e in effects]
+    found += [(factor, None, total, math.exp(next(sizes_of_effects))) for factor in ("goal", "duration")]
+    return df.sparkSession.createDataFrame(found, schema)

@@ -1,17 +1,18 @@
 """Repairs that turn the raw campaign spreadsheet into the working table.
 
 Each repair is a lazy projection or filter, so the whole cleaning chain runs inside
-the scan stage with no shuffle. Unknown extra columns pass through untouched and
+the scan stage with no shuffle; only standardizing labels first counts them. Unknown extra columns pass through untouched and
 keep their position.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgeflow.functions.stats import stored_summary
 from pledgeflow.functions.terms import not_zero_goal
 
 # The spreadsheet error token that stands in for a name the import could not read.
@@ -77,3 +78,22 @@ def analysis_rows(df: DataFrame) -> DataFrame:
     if "state" in df.columns and "project_state" not in df.columns:
         df = df.withColumnRenamed("state", "project_state")
     return delete_zero_goals(df)
+
+
+def standardize_labels(df: DataFrame, columns: Sequence[str] = ("category", "subcategory", "country", "state")) -> DataFrame:
+    """Give labels that differ only in case or surrounding blanks their commonest spelling.
+
+    Every column is treated on its own. Blanks around a label never stay; of equally common
+    spellings the smallest wins. NULL stays NULL.
+    """
+    spelling, key = F.trim("value"), F.lower(F.trim("value"))
+    counts = (df.select(*columns).unpivot([], list(columns), "column", "value").where("value is not null")
+              .groupBy("column", key.alias("key"), spelling.alias("spelling")).agg(F.count(F.lit(1)).alias("n")))
+    best = stored_summary(counts.groupBy("column", "key").agg(F.min(F.struct(-F.col("n"), "spelling")).alias("best"))
+                          .select("column", "key", "best.spelling"))
+    out = df
+    for c in columns:
+        found = best.where(F.col("column") == c).select(F.col("key").alias("_key"), F.col("spelling").alias("_spelling"))
+        out = (out.join(found, F.lower(F.trim(F.col(c))) == F.col("_key"), "left")
+               .withColumn(c, F.col("_spelling")).drop("_key", "_spelling"))
+    return out

@@ -30,6 +30,7 @@ from pledgeflow.functions.terms import (
     surplus,
     truncated_mean,
 )
+from pledgeflow.operators.funding import goal_level
 
 SEGMENT = ("category", "subcategory", "country", "year")
 
@@ -220,3 +221,40 @@ def segment_scorecard(df: DataFrame, skip_years: Iterable[int] = SKIP_YEARS) ->
         round_whole(F.col("_avg_completion")).alias("avg_completion"),
         F.col("avg_completion_rank").cast("bigint"),
     ).orderBy(*SEGMENT))
+
+
+def outcomes_by_weekday(df: DataFrame) -> DataFrame:
+    """Decided campaigns per launch weekday (1 is Monday) and outcome, with their share of the weekday."""
+    counts = (df.filter(is_decided())
+              .groupBy((F.weekday("launched") + 1).cast("bigint").alias("weekday"), outcome().alias("project_state"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    return (counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("weekday")))
+            .orderBy(F.asc_nulls_first("weekday"), "project_state"))
+
+
+def backers_per_outcome(df: DataFrame) -> DataFrame:
+    """Backers, and pledge per backer, of successful and failed campaigns per category.
+
+    Pledge per backer is taken per campaign, so that every campaign weighs the same.
+    """
+    keys = ["category", "project_state"]
+    rows = df.filter(is_decided()).select(
+        "category", outcome().alias("project_state"), "backers",
+        F.when(F.col("backers") > 0, F.col("pledged") / F.col("backers")).alias("_each"))
+    summary = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("backers").alias("_avg_backers"),
+                                      F.avg("_each").alias("avg_pledge_per_backer"))
+    found = _with_medians(summary, rows, keys, {"_m_backers": F.col("backers"), "_m_each": F.col("_each")})
+    return found.select(
+        *keys, "n", round_whole(F.col("_m_backers")).alias("median_backers"), round_whole(F.col("_avg_backers")).alias("avg_backers"),
+        F.col("_m_each").alias("median_pledge_per_backer"), "avg_pledge_per_backer",
+    ).orderBy(F.asc_nulls_first("category"), "project_state")
+
+
+def goal_level_success(df: DataFrame, skip_years: Iterable[int] = SKIP_YEARS) -> DataFrame:
+    """Success ratio per goal level, where levels are the goal quintiles of a year, category and subcategory."""
+    rows = df.filter(full_years(skip_years)).select(launch_year().alias("year"), "category", "subcategory", "goal", "project_state")
+    cut = with_percentiles(rows, rows, ["year", "category", "subcategory"], {"_cuts": F.col("goal")}, [0.2, 0.4, 0.6, 0.8])
+    return (cut.filter(is_decided()).groupBy(goal_level(F.col("goal"), F.col("_cuts")).alias("goal_level"))
+            .agg(F.count_if(is_successful()).alias("n_successful"), F.count_if(is_failed()).alias("n_failed"))
+            .withColumn("success_ratio", F.col("n_successful") / (F.col("n_successful") + F.col("n_failed")))
+            .orderBy("goal_level"))

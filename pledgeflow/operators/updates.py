@@ -156,6 +156,21 @@ def merge_updates(campaigns: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_versions(as_versions(campaigns).unionByName(updates.select(*UPDATE_COLUMNS)))
 
 
+def funding_times(updates: DataFrame) -> DataFrame:
+    """Each row's export time as ``first_short_at`` or ``first_funded_at``, by whether it meets its goal.
+
+    Rows without a pledge or a goal above zero say neither and are left out.
+    """
+    at, funded = F.col("exported_at"), F.col("pledged") >= F.col("goal")
+    return (updates.where("goal > 0 and pledged is not null")
+            .select("id", F.when(~funded, at).alias("first_short_at"), F.when(funded, at).alias("first_funded_at")))
+
+
+def earliest_funding(times: DataFrame) -> DataFrame:
+    """One row per campaign: the earliest of its times."""
+    return times.groupBy("id").agg(F.min("first_short_at").alias("first_short_at"), F.min("first_funded_at").alias("first_funded_at"))
+
+
 def outcomes_by_category(current: DataFrame) -> DataFrame:
     """Outcome counts and pledge totals per category on current campaign states."""
     return (current.filter(not_zero_goal())

@@ -87,6 +87,11 @@ def repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_values(tables.campaigns(spark, data_dir), "name")
 
 
+def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spreadsheet with a single spelling for each category, subcategory, country and state."""
+    return cleaning.standardize_labels(tables.campaigns(spark, data_dir))
+
+
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_audit(tables.campaigns(spark, data_dir))
 
@@ -256,3 +261,17 @@ UNION ALL SELECT 'pledged_violations', count(*) FROM clean WHERE pledged < 0
 UNION ALL SELECT 'backers_violations', count(*) FROM clean WHERE backers < 0
 UNION ALL SELECT 'deadline_violations', count(*) FROM clean WHERE deadline < launched
 """
+
+
+def _spelling_sql(column: str) -> str:
+    return f"""(SELECT lower(trim({column})) AS k, arg_min(trim({column}), (-n, trim({column}))) AS v
+  FROM (SELECT trim({column}) AS {column}, count(*) AS n FROM campaigns WHERE {column} IS NOT NULL GROUP BY 1) GROUP BY 1)"""
+
+
+STANDARDIZE_LABELS_SQL = f"""
+SELECT id, name, a.v AS category, b.v AS subcategory, c.v AS country, launched, deadline, goal, pledged, backers, d.v AS state
+FROM campaigns
+LEFT JOIN {_spelling_sql("category")} a ON lower(trim(category)) = a.k
+LEFT JOIN {_spelling_sql("subcategory")} b ON lower(trim(subcategory)) = b.k
+LEFT JOIN {_spelling_sql("country")} c ON lower(trim(country)) = c.k
+LEFT JOIN {_spelling_sql("state")} d ON lower(trim(state)) = d.k"""

@@ -29,3 +29,14 @@ def train_and_score(rows: DataFrame, out_dir: str) -> DataFrame:
 def success_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of success of each decided campaign launched in 2017, from launch-time facts."""
     return train_and_score(working_rows(spark, data_dir), new_run_dir(spark, "success_classifier"))
+
+
+def classifier_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per category on campaigns launched after those the classifier learned from."""
+    rows = working_rows(spark, data_dir)
+    return classifier.accuracy_by_segment(classifier.fit(rows), classifier.scoring_rows(rows))
+
+
+def success_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratios of category, country, goal and length, each with the others held equal."""
+    return classifier.success_factors(working_rows(spark, data_dir))

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pledgeflow.functions.schema import INGESTED_SCHEMA, PARSED_LINE_SCHEMA, UPDATE_SCHEMA
+from pledgeflow.operators import cleaning
 from pledgeflow.operators import updates as ops
+from pledgeflow.operators.quality import ROW_CONSTRAINTS, violation
 from pledgeflow.plans.workspace import new_run_dir
 from pledgeflow.sources import csv_export, sinks, tables
-from pledgeflow.sources.commit_log import CommitLog, read_committed
+from pledgeflow.sources.commit_log import CommitLog, path_exists, read_committed
 
 
 def _run_id() -> str:
@@ -186,6 +188,44 @@ def current_outcomes_by_category(spark: SparkSession, data_dir: str, state_dir:
                             state_dir or new_run_dir(spark, "current_outcomes_by_category"))
 
 
+# ---------------------------------------------------------------- analysis table
+
+_BROKEN_SCHEMA = T.StructType([*UPDATE_SCHEMA.fields, T.StructField("broken", T.ArrayType(T.StringType()))])
+
+
+def build_current(campaigns: DataFrame, updates: DataFrame, lines: DataFrame, batches: DataFrame, state_dir: str) -> DataFrame:
+    """One current, valid and repaired row per campaign from all sources.
+
+    CSV lines that do not parse are kept by ``quarantined_lines(spark, state_dir)``, and observations that break a row
+    constraint by ``broken_observations``. A rerun with the same folder applies only batches it has not seen.
+    """
+    spark = campaigns.sparkSession
+    typed = run_ingest(lines, batches, state_dir)
+    exported = updates.select(*ops.UPDATE_COLUMNS).unionByName(typed.select(*ops.UPDATE_COLUMNS))
+    log, run = CommitLog(spark, os.path.join(state_dir, "_checked")), _run_id()
+    fresh = log.unapplied(exported)
+    if not path_exists(spark, log.path):
+        fresh = ops.as_versions(campaigns).unionByName(fresh)
+    broken = F.filter(F.array(*(F.when(violation(rule), F.lit(name)) for name, rule in ROW_CONSTRAINTS.items())), lambda c: c.isNotNull())
+    (fresh.withColumn("broken", broken).where(F.size("broken") > 0)
+     .write.mode("errorifexists").parquet(os.path.join(state_dir, "broken", f"run_id={run}")))
+    valid = F.size(broken) == 0
+    current = run_merge(campaigns.where(valid), exported.where(valid), state_dir)
+    log.append(fresh.select("batch_id"), run)
+    repaired = cleaning.rename_column(cleaning.repair_names(current))
+    return spark.read.schema(repaired.schema).parquet(sinks.publish_version(repaired, os.path.join(state_dir, "analysis")))
+
+
+def broken_observations(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Observations left out of the analysis table, with the names of the constraints they break."""
+    return read_committed(spark, os.path.join(state_dir, "broken"), _BROKEN_SCHEMA, CommitLog(spark, os.path.join(state_dir, "_checked")))
+
+
+def build_current_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis table, rebuilt from the spreadsheet, the typed export batches and the CSV export files."""
+    return build_current(tables.campaigns(spark, data_dir), tables.campaign_updates(spark, data_dir), tables.export_lines(spark, data_dir),
+                         tables.export_batches(spark, data_dir), new_run_dir(spark, "build_current_campaigns"))
+
 
 # Reference SQL (DuckDB dialect) over views named after the tables, stating what
 # each job returns; tests compare the jobs with it.
@@ -277,3 +317,10 @@ CURRENT_OUTCOMES_BY_CATEGORY_SQL = _LATEST + """
 SELECT category, lower(trim(state)) AS outcome, count(*) AS n, sum(pledged) AS pledged_total
 FROM current WHERE goal <> 0 OR goal IS NULL
 GROUP BY 1, 2"""
+
+NEWLY_FUNDED_SQL = """
+WITH seen AS (
+  SELECT id, min(exported_at) FILTER (WHERE pledged < goal) AS first_short_at,
+         min(exported_at) FILTER (WHERE pledged >= goal) AS first_funded_at
+  FROM campaign_updates WHERE goal > 0 GROUP BY id)
+SELECT * FROM seen WHERE first_short_at < first_funded_at"""

@@ -32,3 +32,9 @@ def stream_gate_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint gate of the export batches, applied as they stream in."""
     return jobs.run_gate_stream(stream_table(spark, data_dir, "campaign_updates"),
                                 new_run_dir(spark, "stream_gate_update_batches"))
+
+
+def stream_newly_funded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns that went from short of their goal to funded, found as export rows stream in."""
+    return jobs.run_newly_funded_stream(stream_table(spark, data_dir, "campaign_updates"),
+                                        new_run_dir(spark, "stream_newly_funded"))

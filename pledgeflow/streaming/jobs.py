@@ -1,10 +1,9 @@
 """Streaming versions of the export ingest, the constraint gate and the merge.
 
-Every query checkpoints its progress (source offsets, and for aggregations the
-state store) under ``state_dir``. Sinks are exactly-once: file sinks commit
-through their metadata log, and ``foreachBatch`` sinks record each micro-batch id
-in a commit log and skip ids already recorded, so replaying a batch after a
-failure writes nothing twice.
+Every query checkpoints its progress (source offsets, and for the gate's counts the
+state store) under ``state_dir``. Sinks are exactly-once: file sinks commit through
+their metadata log, and ``foreachBatch`` sinks either skip micro-batches they have
+recorded or merge rows so that merging them twice changes nothing.
 
 ``trigger_once=True`` drains what is available and stops (``availableNow``), which
 is how the jobs are run on a schedule and in tests; otherwise the query keeps
@@ -13,8 +12,10 @@ running and the caller owns the returned handle.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pledgeflow.functions.schema import INGESTED_SCHEMA, PARSED_LINE_SCHEMA, UPD
 from pledgeflow.operators import updates as ops
 from pledgeflow.operators.quality import ROW_CONSTRAINTS
 from pledgeflow.sources import csv_export
-from pledgeflow.sources.commit_log import path_exists
+from pledgeflow.sources.commit_log import delete_folder, path_exists
 
 EPOCH_LOG_SCHEMA = T.StructType([
     T.StructField("epoch_id", T.LongType()),
@@ -84,17 +85,84 @@ class EpochSink:
         return rows.join(self._logged(spark), ["epoch_id", "attempt"], "left_semi").drop("attempt")
 
 
+class KeyedTable:
+    """A ``foreachBatch`` sink that keeps one row per id in a stored table.
+
+    Ids are dealt over a fixed number of buckets. A micro-batch rewrites only the buckets it
+    touches: their old rows and the new ones go through ``merge``, which must give the same
+    result when rows are merged twice, so that a replayed micro-batch does no harm. A log names
+    the newest copy of each bucket, and readers see only copies that it names. Of the copies
+    written since the sink was made, the two newest of each bucket stay on disk.
+    """
+
+    def __init__(self, folder: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], buckets: int = 64):
+        self.folder, self.schema, self.merge, self.buckets = folder, schema, merge, buckets
+        self.log = os.path.join(folder, "_copies")
+        self.own_copies: dict[int, list[str]] = {}
+
+    def _copies(self, spark: SparkSession) -> dict[int, str]:
+        """Folder of each bucket's newest copy, at most one entry per bucket."""
+        if not path_exists(spark, self.log):
+            return {}
+        log = spark.read.schema(_COPY_SCHEMA).parquet(self.log)
+        newest = log.groupBy("bucket").agg(F.max(F.struct("epoch_id", "written_at", "attempt")).alias("c")).collect()
+        return {r.bucket: self._path(r.c.attempt, r.bucket) for r in newest}
+
+    def _path(self, attempt: str, bucket: int) -> str:
+        return os.path.join(self.folder, f"attempt={attempt}", f"bucket={bucket}")
+
+    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
+        changed = batch.select(*self.schema.names).persist()
+        try:
+            touched = sorted(r.bucket for r in changed.select(bucket.alias("bucket")).distinct().collect())
+            if not touched:
+                return
+            copies, attempt = self._copies(spark), uuid.uuid4().hex
+            old = self._read(spark, [copies[b] for b in touched if b in copies])
+            (self.merge(old.unionByName(changed)).withColumn("bucket", bucket).repartition("bucket")
+             .write.mode("errorifexists").partitionBy("bucket").parquet(os.path.join(self.folder, f"attempt={attempt}")))
+        finally:
+            changed.unpersist()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (spark.createDataFrame([(int(epoch_id), now, b, attempt) for b in touched], _COPY_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.log))
+        for b in touched:
+            mine = self.own_copies.setdefault(b, [])
+            mine.append(self._path(attempt, b))
+            if len(mine) > 2:
+                delete_folder(spark, mine.pop(0))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last complete micro-batch."""
+        return self._read(spark, sorted(self._copies(spark).values()))
+
+
+_COPY_SCHEMA = T.StructType([
+    T.StructField("epoch_id", T.LongType()),
+    T.StructField("written_at", T.TimestampNTZType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("attempt", T.StringType()),
+])
+
+
 # ---------------------------------------------------------------- ingest
 
-def start_ingest(lines: DataFrame, batches: DataFrame, state_dir: str,
-                 trigger_once: bool = True) -> list[StreamingQuery]:
+_STREAMED_LINE_SCHEMA = T.StructType([f for f in PARSED_LINE_SCHEMA.fields if f.name != "exported_at"])
+
+
+def start_ingest(lines: DataFrame, state_dir: str, trigger_once: bool = True) -> list[StreamingQuery]:
     """Parse streamed export lines once and append them to ``state_dir/lines``.
 
     The output is partitioned by ``ok``: typed rows under ``ok=true`` and bad lines,
     with their reason, under ``ok=false``. One query means one parse per line; the
     file sink's metadata log makes each micro-batch visible exactly once.
     """
-    query = _start(csv_export.ingest(lines, batches).writeStream.format("parquet").outputMode("append")
+    query = _start(csv_export.parse_export_lines(lines).writeStream.format("parquet").outputMode("append")
                    .partitionBy("ok")
                    .option("path", os.path.join(state_dir, "lines"))
                    .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "lines")), trigger_once)
@@ -103,21 +171,25 @@ def start_ingest(lines: DataFrame, batches: DataFrame, state_dir: str,
 
 def run_ingest_stream(lines: DataFrame, batches: DataFrame, state_dir: str) -> DataFrame:
     """Drain the line stream into the typed table and return all typed rows so far."""
-    spark = batches.sparkSession
-    _finish(start_ingest(lines, batches, state_dir, True), True)
-    return ingested(spark, state_dir)
+    _finish(start_ingest(lines, state_dir, True), True)
+    return ingested(batches, state_dir)
 
 
 def _ingested_lines(spark: SparkSession, state_dir: str, ok: bool) -> DataFrame:
     path = os.path.join(state_dir, "lines")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], PARSED_LINE_SCHEMA)
-    return spark.read.schema(PARSED_LINE_SCHEMA).parquet(path).filter(F.col("ok") == ok)
+        return spark.createDataFrame([], _STREAMED_LINE_SCHEMA)
+    return spark.read.schema(_STREAMED_LINE_SCHEMA).parquet(path).filter(F.col("ok") == ok)
 
 
-def ingested(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Typed rows appended by the ingest stream so far."""
-    return _ingested_lines(spark, state_dir, True).select(*INGESTED_SCHEMA.names)
+def ingested(batches: DataFrame, state_dir: str) -> DataFrame:
+    """Typed rows appended by the ingest stream so far, with their batch's export time.
+
+    The time is looked up here, not while streaming, so a batch may enter the manifest
+    ``batches`` after its lines have arrived.
+    """
+    rows = _ingested_lines(batches.sparkSession, state_dir, True)
+    return rows.join(batches.select("batch_id", "exported_at"), "batch_id", "left").select(*INGESTED_SCHEMA.names)
 
 
 def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -127,34 +199,34 @@ def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current state
 
-def _winner_updates(updates: DataFrame) -> DataFrame:
-    """Streaming aggregation keeping each campaign's winning version in the state store."""
-    return ops.latest_versions(updates)
-
-
 _CURRENT_SCHEMA = T.StructType(
     [f for f in UPDATE_SCHEMA.fields if f.name not in ("batch_id", "exported_at")]
     + [T.StructField("last_exported_at", T.TimestampNTZType()), T.StructField("last_batch_id", T.LongType())])
 
 
-def start_current_state(updates: DataFrame, state_dir: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep every campaign's latest version; changed winners are appended per micro-batch.
+def _current_table(state_dir: str, buckets: int = 64) -> KeyedTable:
+    return KeyedTable(os.path.join(state_dir, "current"), _CURRENT_SCHEMA,
+                      lambda rows: ops.latest_versions(ops.current_state_as_versions(rows)), buckets)
+
+
+def start_current_state(updates: DataFrame, state_dir: str, trigger_once: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Keep every campaign's latest version in a stored table, updated per micro-batch.
 
-    No watermark is set: a late row may still be the latest by the winner order, so
-    state for a campaign is never dropped. Use the RocksDB state store provider for
-    large numbers of campaigns.
+    ``buckets`` is the number of parts the table is written in; it must stay the same across restarts.
+
+    The table itself is the memory of earlier rows, so the query needs no state store and no
+    watermark: a late row wins whenever it is the latest by the winner order.
     """
-    sink = EpochSink(os.path.join(state_dir, "changes"))
-    writer = (_winner_updates(updates).writeStream.outputMode("update")
+    table = _current_table(state_dir, buckets)
+    writer = (updates.writeStream
               .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "current"))
-              .foreachBatch(sink))
+              .foreachBatch(lambda batch, epoch: table(ops.latest_versions(batch), epoch)))
     return _start(writer, trigger_once)
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-state table: for every campaign, the newest winner emitted for it."""
-    changes = EpochSink(os.path.join(state_dir, "changes")).read(spark, _CURRENT_SCHEMA)
-    return ops.latest_versions(ops.current_state_as_versions(changes.drop("epoch_id")))
+    """The current-state table: every campaign's latest version so far."""
+    return _current_table(state_dir).read(spark)
 
 
 def run_current_state_stream(updates: DataFrame, state_dir: str) -> DataFrame:
@@ -163,6 +235,42 @@ def run_current_state_stream(updates: DataFrame, state_dir: str) -> DataFrame:
     return current_state(spark, state_dir)
 
 
+# ---------------------------------------------------------------- funding alerts
+
+_FUNDING_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("first_short_at", T.TimestampNTZType()),
+    T.StructField("first_funded_at", T.TimestampNTZType()),
+])
+
+
+def _funding_table(state_dir: str) -> KeyedTable:
+    return KeyedTable(os.path.join(state_dir, "funding"), _FUNDING_SCHEMA, ops.earliest_funding)
+
+
+def start_newly_funded(updates: DataFrame, state_dir: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep when each campaign was first seen short of its goal and first seen funded."""
+    table = _funding_table(state_dir)
+    writer = (updates.writeStream
+              .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "funding"))
+              .foreachBatch(lambda batch, epoch: table(ops.earliest_funding(ops.funding_times(batch)), epoch)))
+    return _start(writer, trigger_once)
+
+
+def newly_funded(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Campaigns seen short of their goal before they were seen funded, as far as is known now.
+
+    Late rows count by their own export time, so an alert can be corrected or withdrawn.
+    """
+    return _funding_table(state_dir).read(spark).where("first_short_at < first_funded_at")
+
+
+def run_newly_funded_stream(updates: DataFrame, state_dir: str) -> DataFrame:
+    spark = updates.sparkSession
+    _finish([start_newly_funded(updates, state_dir, True)], True)
+    return newly_funded(spark, state_dir)
+
+
 # ---------------------------------------------------------------- gate
 
 _GATE_SCHEMA = T.StructType(

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pledgeflow.functions.schema import CAMPAIGN_SCHEMA, UPDATE_SCHEMA
+from pledgeflow.functions.schema import BATCH_SCHEMA, CAMPAIGN_SCHEMA, EXPORT_LINE_SCHEMA, UPDATE_SCHEMA
 from pledgeflow.functions.stats import exact_percentiles
+from pledgeflow.operators import classifier as learned
 from pledgeflow.operators import cleaning, funding, outcomes
 from pledgeflow.plans import audit, classifier, exports, summaries
 from pledgeflow.sources import tables
@@ -168,6 +170,81 @@ def test_stream_history_hides_a_batch_rejected_by_a_later_piece(spark, tmp_path)
     assert values(jobs.history(spark, state), "batch_id", "id") == [(2, 3)]
 
 
+def test_stream_rows_get_the_export_time_of_a_batch_listed_later(spark, tmp_path):
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    header, row = "ID,name", "7,a,Art,Oil,US,2015-03-01 12:00:00,2015-03-11 00:00:00,10,5,1,Live"
+    spark.createDataFrame([(1, 1, header), (1, 2, row)], EXPORT_LINE_SCHEMA).coalesce(1).write.parquet(source)
+    manifest = lambda *rows: spark.createDataFrame([(b, "f", "csv", dt.datetime(2018, 1, b), 1) for b in rows], BATCH_SCHEMA)
+    stream = lambda: stream_folder(spark, source, "export_lines", 1)
+    assert values(jobs.run_ingest_stream(stream(), manifest(), state), "id", "exported_at") == [(7, None)]
+    assert values(jobs.run_ingest_stream(stream(), manifest(1), state), "id", "exported_at") == [(7, dt.datetime(2018, 1, 1))]
+
+
+def test_stream_updates_its_tables_in_place(spark, tmp_path):
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    stream = lambda: stream_folder(spark, source, "campaign_updates", 1)
+    # Goals are 2000: campaign 1 is funded on day 3, campaign 2 from the start.
+    updates(spark, (3, 1, 2500.0), (3, 2, 2000.0)).coalesce(1).write.parquet(source)
+    assert jobs.run_newly_funded_stream(stream(), state).count() == 0
+    jobs.run_current_state_stream(stream(), state)
+    for late in ((2, 1, 100.0), (1, 2, 2100.0), (2, 1, 100.0), (4, 1, 2600.0)):
+        updates(spark, late).coalesce(1).write.mode("append").parquet(source)
+    alerts = jobs.run_newly_funded_stream(stream(), state)
+    assert values(alerts, "id", "first_short_at", "first_funded_at") == [(1, dt.datetime(2018, 1, 2, 12), dt.datetime(2018, 1, 3, 12))]
+    assert sorted(values(jobs.run_current_state_stream(stream(), state), "id", "pledged")) == [(1, 2600.0), (2, 2000.0)]
+    # An earlier funded row withdraws the alert.
+    updates(spark, (1, 1, 2000.0)).coalesce(1).write.mode("append").parquet(source)
+    assert jobs.run_newly_funded_stream(stream(), state).count() == 0
+    copies = [p for p in (tmp_path / "state" / "current").glob("attempt=*/bucket=*")]
+    assert len(copies) <= 2 * 2 + 2
+
+
+def test_analysis_table_is_built_from_all_sources_once(spark, tmp_path):
+    lines = spark.createDataFrame([(9, 1, "header"), (9, 2, "5,#NAME?,Art,Oil,US,2015-03-01 12:00:00,2015-03-11 00:00:00,10,5,1,Live"), (9, 3, "x")], EXPORT_LINE_SCHEMA)
+    batches = spark.createDataFrame([(9, "f", "csv", dt.datetime(2018, 1, 9), 2)], BATCH_SCHEMA)
+    rows = updates(spark, (1, 1, 5.0), (2, 1, -6.0))
+    for _ in range(2):
+        got = exports.build_current(campaigns(spark, {}, {"goal": 0.0}, {"name": "N/A (canceled)"}), rows, lines, batches, str(tmp_path))
+        assert sorted(values(got, "id", "name", "pledged", "last_batch_id")) == [(1, "c", 5.0, 1), (3, "canceled", 3000.0, None), (5, "Unknown", 5.0, 9)]
+        assert sorted(values(exports.broken_observations(spark, str(tmp_path)), "id", "broken")) == [(1, ["pledged"]), (2, ["goal"])]
+        assert values(exports.quarantined_lines(spark, str(tmp_path)), "line_no") == [(3,)]
+
+
+def test_goal_levels_are_compared_by_success(spark):
+    goals = [{"goal": g} for g in (1000.0, 2000.0, 3000.0, 4000.0, 5000.0, 6000.0)]
+    rows = working(spark, *goals, {"goal": 1500.0, "state": "FAILED "}, {"goal": None, "state": "Live"}, {"goal": 9000.0, "launched": None})
+    got = values(outcomes.goal_level_success(rows), "goal_level", "n_successful", "n_failed", "success_ratio")
+    # Cuts of the seven goals: 1600, 2400, 3600 and 4800.
+    assert got == [("High", 1, 0, 1.0), ("Low", 1, 0, 1.0), ("Regular", 1, 0, 1.0), ("Very High", 2, 0, 1.0), ("Very Low", 1, 1, 0.5)]
+
+
+def test_classifier_accuracy_per_category_without_history(spark):
+    new = {"launched": dt.datetime(2017, 5, 1), "deadline": dt.datetime(2017, 6, 1)}
+    rows = working(spark, new, new, {**new, "state": "Failed"}, {**new, "category": None, "state": "Failed"})
+    got = learned.accuracy_by_segment(learned.fit(rows), learned.scoring_rows(rows))
+    assert values(got, "category", "n", "n_successful", "n_correct", "majority_share") == [(None, 1, 0, 0, 1.0), ("Art", 3, 2, 2, 2 / 3)]
+
+
+def test_success_factors_minimise_the_penalised_loss(spark):
+    draw = np.random.default_rng(1)
+    data = [{"category": c, "country": k, "goal": float(g), "state": "Successful" if s else "failed"} for c, k, g, s in zip(
+        draw.choice(["Art", "art ", "Film", "Games"], 300), draw.choice(["US", "UK"], 300), draw.integers(10, 9000, 300), draw.random(300) < 0.4)]
+    got = {(r.factor, r.level): (r.n, r.odds_ratio) for r in learned.success_factors(working(spark, *data)).collect()}
+    x = np.array([[d["category"] == "Film", d["category"] == "Games", d["country"] == "US", np.log10(d["goal"]), 1 / 3] for d in data], float)
+    common = max(("US", "UK"), key=lambda k: sum(d["country"] == k for d in data))
+    x[:, 2] = [d["country"] != common for d in data]
+    x, y, w = np.c_[x, np.ones(300)], np.array([d["state"] == "Successful" for d in data], float), np.zeros(6)
+    penalty = np.diag([1.0] * 5 + [0.0])
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty, x.T @ (p - y) + penalty @ w)
+    other = "UK" if common == "US" else "us"
+    names = [("category", "film"), ("category", "games"), ("country", other.lower()), ("goal", None), ("duration", None)]
+    assert [got[n][1] for n in names] == pytest.approx(np.exp(w[:5]), rel=1e-4)
+    assert got["category", "art"][1] == got["country", common.lower()][1] == 1.0 and got["goal", None][0] == 300
+    assert learned.success_factors(working(spark, {})).count() == 0
+
+
 def test_filters_reach_the_parquet_scan(spark, tmp_path):
     folder = write_folder(tmp_path, campaigns=campaigns(spark, {}))
     for job in (audit.delete_zero_goals, audit.out_of_range_rows):
