@@ -10,7 +10,7 @@ All work is done with column expressions and Spark ML; no Python runs on the exe
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -27,12 +27,16 @@ def _words(text: Column | str) -> Column:
     return F.split(F.btrim(F.lower(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit(""))), F.lit(ASCII_BLANKS)), r"\s+")
 
 
-def train_domains(labelled: DataFrame, domain_col: str, per_domain: int = 1500) -> PipelineModel:
+def train_domains(labelled: DataFrame, domain_col: str, per_domain: int = 1500) -> PipelineModel | None:
     """A naive Bayes classifier of domains from about ``per_domain`` documents of each.
 
     ``labelled`` has doc_id, text and the domain column; rows without one of them are left out.
+    None if no row is left.
     """
-    known = labelled.select("doc_id", "text", F.col(domain_col).alias("_mix_domain")).where("doc_id is not null and text is not null")
+    known = (labelled.select("doc_id", "text", F.col(domain_col).alias("_mix_domain"))
+             .where("doc_id is not null and text is not null and _mix_domain is not null"))
+    if known.isEmpty():
+        return None
     sample = labelled_sample(known, "_mix_domain", "doc_id", per_domain).withColumn(_WORDS, _words("text"))
     return Pipeline(stages=[
         StringIndexer(inputCol="_mix_domain", outputCol=_CLASS, stringOrderType="alphabetAsc"),
@@ -42,11 +46,17 @@ def train_domains(labelled: DataFrame, domain_col: str, per_domain: int = 1500)
 
 
 class Mixture:
-    """Domain probabilities and fitted rates, to be applied to documents."""
+    """Domain probabilities and fitted rates, to be applied to documents.
 
-    def __init__(self, classifier: PipelineModel):
-        indexer, *self.stages = classifier.stages
-        self.domains = list(indexer.labels)
+    Without a classifier there are no domains, and every document keeps the rate 1.
+    """
+
+    def __init__(self, classifier: PipelineModel | None):
+        self.domains: list[str] = []
+        self.stages: list[Model] = []
+        if classifier is not None:
+            indexer, *self.stages = classifier.stages
+            self.domains = list(indexer.labels)
         self.steps: list[list[float]] = []
         self.targets: dict[str, float] = {}
         self.expected: dict[str, float] = {}
@@ -57,7 +67,8 @@ class Mixture:
         for stage in self.stages:
             out = stage.transform(out)
         tokens = F.when(F.get(_WORDS, F.lit(0)) == "", 0).otherwise(F.size(_WORDS)).cast("double")
-        return (out.withColumn("_mix_tokens", tokens).withColumn("_mix_domains", vector_to_array("_mix_p"))
+        domains = vector_to_array("_mix_p") if self.stages else F.array().cast("array<double>")
+        return (out.withColumn("_mix_tokens", tokens).withColumn("_mix_domains", domains)
                 .drop(_WORDS, _COUNTS, "_mix_raw", "_mix_p", "_mix_best"))
 
     def rate(self) -> Column:
@@ -81,8 +92,10 @@ class Mixture:
         Without ``weights`` each domain gets its share of the tokens to the power of ``smoothing``, which
         lifts small domains. The total is the least at which no domain has to shrink, so
         documents are repeated rather than dropped. Steps end when all domains are within
-        ``tolerance`` of the total, or after ``most_steps``.
+        ``tolerance`` of the total, or after ``most_steps``. Without domains or tokens all rates stay 1.
         """
+        if not self.domains:
+            return self
         rows = stored(self.posteriors(docs.select("text")).select("_mix_tokens", "_mix_domains"), "mixing")
         there = self._tokens(rows)
         if not sum(there):
@@ -106,10 +119,10 @@ class Mixture:
         """(doc_id, n_tokens, domain, rate, copies) of every document.
 
         ``copies`` rounds the rate up or down by a hash of the id, so that its mean is the rate. NULL and blank
-        texts have no tokens and the rate of their likeliest domains.
+        texts have no tokens and the rate of their likeliest domains; ``domain`` is NULL if there are no domains.
         """
         best = F.array_position("_mix_domains", F.array_max("_mix_domains"))
-        names = F.array(*map(F.lit, self.domains))
+        names = F.array(*map(F.lit, self.domains)).cast("array<string>")
         return (self.posteriors(docs.select("doc_id", "text")).withColumn("rate", self.rate())
                 .select("doc_id", F.col("_mix_tokens").cast("bigint").alias("n_tokens"), F.get(names, best.cast("int") - 1).alias("domain"),
                         "rate", _copies(F.col("rate")).alias("copies")))

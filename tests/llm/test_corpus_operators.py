@@ -191,6 +191,18 @@ def test_mixture_meets_its_targets(spark, sf_small):
     assert fitted.apply(corpus).count() == sum(r.copies for r in rates)
 
 
+def test_mixing_without_domains_keeps_every_rate(spark, docs):
+    for rows in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
+        fitted = mixing.Mixture(mixing.train_domains(rows, "lang")).fit(rows)
+        assert {(r.domain, r.rate, r.copies) for r in fitted.rates(docs).collect()} == {(None, 1.0, 1)}
+        assert fitted.apply(docs).columns == docs.columns and fitted.apply(docs).count() == docs.count()
+
+
+def test_mixing_with_one_domain_keeps_every_rate(spark, docs):
+    fitted = mixing.Mixture(mixing.train_domains(docs, "lang")).fit(docs)
+    assert {(r.domain, r.rate) for r in fitted.rates(docs).collect()} == {("en", 1.0)}
+
+
 def test_secret_candidates_and_features(spark):
     # Made-up credentials.
     text = 'x token = "0123456789abcdef0123456789abcdef" then 4111111111111111 and example-config-2-value'
