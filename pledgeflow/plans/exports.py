@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pledgeflow.functions.schema import INGESTED_SCHEMA, PARSED_LINE_SCHEMA, UPDATE_SCHEMA
-from pledgeflow.operators import cleaning
+from pledgeflow.operators import cleaning, history
 from pledgeflow.operators import updates as ops
 from pledgeflow.operators.quality import ROW_CONSTRAINTS, violation
 from pledgeflow.plans.workspace import new_run_dir
@@ -188,6 +188,35 @@ def current_outcomes_by_category(spark: SparkSession, data_dir: str, state_dir:
                             state_dir or new_run_dir(spark, "current_outcomes_by_category"))
 
 
+# ---------------------------------------------------------------- history
+
+def run_history(campaigns: DataFrame, updates: DataFrame, state_dir: str) -> DataFrame:
+    """Each campaign's standings with validity periods, after the batches not yet applied.
+
+    ``state_dir`` keeps the observations that count and the history as versioned tables. Late rows
+    split or extend the periods they fall into, and a batch applied twice changes nothing.
+    """
+    spark = campaigns.sparkSession
+    log = CommitLog(spark, os.path.join(state_dir, "_observed"))
+    new_rows = log.unapplied(updates)
+    folder = os.path.join(state_dir, "observations")
+    if sinks.list_complete_versions(spark, folder):
+        known = sinks.read_latest_version(spark, folder)
+    else:
+        known = history.observations(ops.as_versions(campaigns))
+    settled = history.settle(known.unionByName(history.observations(new_rows)))
+    settled = spark.read.schema(settled.schema).parquet(sinks.publish_version(settled, folder))
+    periods = history.validity_periods(settled)
+    path = sinks.publish_version(periods, os.path.join(state_dir, "history"))
+    log.append(new_rows.select("batch_id"), os.path.basename(path))
+    return spark.read.schema(periods.schema).parquet(path)
+
+
+def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pledges, backers and outcome of every campaign over time, to look up its standing on any date."""
+    return run_history(tables.campaigns(spark, data_dir), tables.campaign_updates(spark, data_dir), new_run_dir(spark, "campaign_history"))
+
+
 # ---------------------------------------------------------------- analysis table
 
 _BROKEN_SCHEMA = T.StructType([*UPDATE_SCHEMA.fields, T.StructField("broken", T.ArrayType(T.StringType()))])
@@ -324,3 +353,19 @@ WITH seen AS (
          min(exported_at) FILTER (WHERE pledged >= goal) AS first_funded_at
   FROM campaign_updates WHERE goal > 0 GROUP BY id)
 SELECT * FROM seen WHERE first_short_at < first_funded_at"""
+
+CAMPAIGN_HISTORY_SQL = """
+WITH observed AS (
+  SELECT id, CAST(NULL AS TIMESTAMP) AS exported_at, CAST(NULL AS BIGINT) AS batch_id, pledged, backers, lower(trim(state)) AS outcome
+  FROM campaigns
+  UNION ALL SELECT id, exported_at, batch_id, pledged, backers, lower(trim(state)) FROM campaign_updates),
+settled AS (
+  SELECT * FROM observed QUALIFY row_number() OVER (PARTITION BY id, exported_at ORDER BY
+    batch_id DESC NULLS LAST, pledged DESC NULLS LAST, backers DESC NULLS LAST, outcome DESC NULLS LAST) = 1),
+changes AS (
+  SELECT * FROM settled
+  QUALIFY lag({'p': pledged, 'b': backers, 'o': outcome}) OVER (PARTITION BY id ORDER BY exported_at NULLS FIRST)
+    IS DISTINCT FROM {'p': pledged, 'b': backers, 'o': outcome})
+SELECT id, exported_at AS valid_from, lead(exported_at) OVER (PARTITION BY id ORDER BY exported_at NULLS FIRST) AS valid_to,
+       pledged, backers, outcome
+FROM changes"""

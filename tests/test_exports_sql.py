@@ -13,6 +13,7 @@ CASES = {
     "campaign_progress": (exports.campaign_progress, exports.CAMPAIGN_PROGRESS_SQL),
     "reconcile_batches": (exports.reconcile_batches, exports.RECONCILE_BATCHES_SQL),
     "gate_update_batches": (exports.gate_update_batches, exports.GATE_UPDATE_BATCHES_SQL),
+    "campaign_history": (exports.campaign_history, exports.CAMPAIGN_HISTORY_SQL),
     "merge_campaign_updates": (exports.merge_campaign_updates, exports.MERGE_CAMPAIGN_UPDATES_SQL),
     "current_outcomes_by_category": (exports.current_outcomes_by_category,
                                      exports.CURRENT_OUTCOMES_BY_CATEGORY_SQL),
