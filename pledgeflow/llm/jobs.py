@@ -104,8 +104,7 @@ def language_mixture(docs: DataFrame) -> mixing.Mixture:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling rate of each document for a corpus with smoothed language weights."""
-    docs = read_table(spark, data_dir, "documents")
-    return language_mixture(docs).rates(docs)
+    return language_mixture(read_table(spark, data_dir, "documents")).rates()
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,7 @@ class Mixture:
         self.steps: list[list[float]] = []
         self.targets: dict[str, float] = {}
         self.expected: dict[str, float] = {}
+        self.fitted: DataFrame | None = None
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
         """All columns of ``docs`` with ``_mix_tokens`` (its words) and ``_mix_domains`` (a probability for each domain)."""
@@ -94,9 +95,9 @@ class Mixture:
         documents are repeated rather than dropped. Steps end when all domains are within
         ``tolerance`` of the total, or after ``most_steps``. Without domains or tokens all rates stay 1.
         """
+        rows = self.fitted = stored(self._scored(docs), "mixing")
         if not self.domains:
             return self
-        rows = stored(self.posteriors(docs.select("text")).select("_mix_tokens", "_mix_domains"), "mixing")
         there = self._tokens(rows)
         if not sum(there):
             return self
@@ -115,15 +116,22 @@ class Mixture:
         self.targets, self.expected = dict(zip(self.domains, targets)), dict(zip(self.domains, now))
         return self
 
-    def rates(self, docs: DataFrame) -> DataFrame:
+    def _scored(self, docs: DataFrame) -> DataFrame:
+        return self.posteriors(docs.select("doc_id", "text")).select("doc_id", "_mix_tokens", "_mix_domains")
+
+    def rates(self, docs: DataFrame | None = None) -> DataFrame:
         """(doc_id, n_tokens, domain, rate, copies) of every document.
 
+        Without ``docs`` these are the documents of the last fit, which are not classified again.
         ``copies`` rounds the rate up or down by a hash of the id, so that its mean is the rate. NULL and blank
         texts have no tokens and the rate of their likeliest domains; ``domain`` is NULL if there are no domains.
         """
         best = F.array_position("_mix_domains", F.array_max("_mix_domains"))
         names = F.array(*map(F.lit, self.domains)).cast("array<string>")
-        return (self.posteriors(docs.select("doc_id", "text")).withColumn("rate", self.rate())
+        scored = self.fitted if docs is None else self._scored(docs)
+        if scored is None:
+            raise ValueError("name the documents or fit the mixture first")
+        return (scored.withColumn("rate", self.rate())
                 .select("doc_id", F.col("_mix_tokens").cast("bigint").alias("n_tokens"), F.get(names, best.cast("int") - 1).alias("domain"),
                         "rate", _copies(F.col("rate")).alias("copies")))
 

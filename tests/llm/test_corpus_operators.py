@@ -189,6 +189,7 @@ def test_mixture_meets_its_targets(spark, sf_small):
     rates = fitted.rates(corpus).collect()
     assert len(rates) == corpus.count() and all(r.rate >= 0 and abs(r.copies - r.rate) < 1 for r in rates)
     assert fitted.apply(corpus).count() == sum(r.copies for r in rates)
+    assert sorted(fitted.rates().collect()) == sorted(rates)
 
 
 def test_mixing_without_domains_keeps_every_rate(spark, docs):
