@@ -108,13 +108,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate secret in the documents with the forest's verdict.
-
-    Findings are labelled by how they are written: a quoted value assigned to a name that stands for a
-    credential is a secret, a bare string is a false alarm, and anything else stays unlabelled.
-    """
+    """Every candidate secret in the documents with the verdict of a forest that learns from how they are written."""
     docs = read_table(spark, data_dir, "documents")
     found = stored(secret_scan.features(secret_scan.candidates(docs), secret_scan.dictionary(docs)), "secret_scan")
-    told = F.when((F.col("assigned") + F.col("quoted") + F.col("credential_word")) == 3, 1).when(
-        (F.col("assigned") + F.col("quoted") + F.col("credential_word")) == 0, 0)
-    return secret_scan.judge(found, secret_scan.train(found.withColumn("secret", told)))
+    return secret_scan.judge(found, secret_scan.train(found.withColumn("secret", secret_scan.labels())))

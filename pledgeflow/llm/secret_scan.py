@@ -13,25 +13,34 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgeflow.llm.common import labelled_sample
 
 _CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,40}[0-9])[A-Za-z0-9_+/=-]{16,}"
+#: A name and its equals sign in front of a value of eight or more characters.
+_NAME = r"^[A-Za-z_-][A-Za-z0-9_-]*=(?=[^=].{7})"
 _CONTEXT = 48
 _SWITCHES = r"(?<=[a-z])(?=[0-9A-Z])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
 _CREDENTIAL_WORDS = r"(?i)(token|secret|passw|passwd|credential|api.?key|auth|bearer|private.?key)"
+#: The end of a text whose next word is assigned to a name that stands for a credential.
+_CREDENTIAL_NAME = _CREDENTIAL_WORDS + r"[\w.-]*[\"']?\s*[:=]\s*[\"']?$"
 _EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|demo|doc)"
 FEATURES = ["length", "switches", "digits", "variety", "coverage", "example_path", "assigned", "quoted", "credential_word"]
 
 
 def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
-    """(doc_id, path, nth, candidate, before, after): every candidate with the text around it."""
+    """(doc_id, path, nth, candidate, before, after): every candidate with the text around it.
+
+    Of NAME=value only the value is the candidate; the name belongs to the text before it.
+    """
     split = docs.select("doc_id", F.col(path_col).alias("path"), F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0)).alias("found"),
                         F.split("text", _CANDIDATE).alias("between")).where("size(found) > 0")
-    return (split.select("doc_id", "path", "between", F.posexplode("found").alias("nth", "candidate"))
-            .select("doc_id", "path", "nth", "candidate", F.right(F.get("between", F.col("nth")), F.lit(_CONTEXT)).alias("before"),
+    name = F.regexp_extract("match", _NAME, 0)
+    return (split.select("doc_id", "path", "between", F.posexplode("found").alias("nth", "match"))
+            .select("doc_id", "path", "nth", F.substr("match", F.length(name) + 1).alias("candidate"),
+                    F.right(F.concat(F.get("between", F.col("nth")), name), F.lit(_CONTEXT)).alias("before"),
                     F.left(F.get("between", F.col("nth") + 1), F.lit(_CONTEXT)).alias("after")))
 
 
@@ -61,6 +70,15 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
             .drop("covered"))
 
 
+def labels() -> Column:
+    """Labels for findings with ``FEATURES``, by how they are written: 1 secret, 0 false alarm, NULL unknown.
+
+    A value assigned to a name that stands for a credential is a secret, with or without quotes. A bare string is a false alarm.
+    """
+    signs = F.col("assigned") + F.col("quoted") + F.col("credential_word")
+    return F.when((signs == 3) | F.col("before").rlike(_CREDENTIAL_NAME), 1).when(signs == 0, 0)
+
+
 def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="_vector").transform(rows)
 

@@ -216,6 +216,27 @@ def test_secret_candidates_and_features(spark):
     assert secret_scan.judge(secret_scan.features(secret_scan.candidates(rows), words), None).where("secret").count() == 3
 
 
+def _verdicts(spark, tmp_path, texts: list[str]) -> dict[str, bool]:
+    """Verdict of the secret scan on each candidate, by its hash, when it also sees quoted tokens and bare numbers."""
+    # Made-up tokens and numbers.
+    draw = np.random.default_rng(8)
+    known = [f'token = "{draw.bytes(20).hex()}"' if i % 2 else f"order {draw.integers(10**17, 10**18)} came" for i in range(200)]
+    rows = [(i, t, None, None) for i, t in enumerate(known + texts)]
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    return {r.candidate_sha256: r.secret for r in jobs.scan_secrets(spark, str(tmp_path)).where(f"doc_id >= {len(known)}").collect()}
+
+
+def _sha(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_unquoted_credentials_are_secrets(spark, tmp_path):
+    # Made-up credentials.
+    a, b, c = "9f8a0b1c2d3e4f5a6b7c8d9e0f1a2b3c4d5e6f70", "0b1c2d3e4f5a6b7c8d9e0f1a2b3c4d5e6f708192", "QUJDREVGR0hJSktMTU5PUFFSU1RVVldYWVo0NQ=="
+    got = _verdicts(spark, tmp_path, [f"export API_KEY={a}", f"see https://example.org/?access_token={b}&page=2", f"SERVICE_SECRET_2={c}"])
+    assert got == {_sha(a): True, _sha(b): True, _sha(c): True}
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     assert repeated_passages.remove_repeated_passages(none).count() == 0
