@@ -1,6 +1,6 @@
 """Find secrets such as access tokens in documents and remove false alarms.
 
-Every long string with a digit is a candidate. A random forest trained on labelled findings
+Every long string with a digit is a candidate, and so is every value assigned to a name that stands for a credential. A random forest trained on labelled findings
 judges it by its length, its changes between kinds of characters, how much of it dictionary words
 cover, the path it comes from and the words around it. Results name candidates by a
 hash, never by their text.
@@ -18,16 +18,28 @@ from pyspark.sql import functions as F
 
 from pledgeflow.llm.common import labelled_sample
 
-_CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,40}[0-9])[A-Za-z0-9_+/=-]{16,}"
-#: A name and its equals sign in front of a value of eight or more characters.
-_NAME = r"^[A-Za-z_-][A-Za-z0-9_-]*=(?=[^=].{7})"
+_CREDENTIAL_WORDS = r"(?i:token|secret|passw|passwd|credential|api.?key|auth(?!ors?\b)|bearer|private.?key)"
+#: A name that stands for a credential, and the sign that assigns a value to it.
+_CREDENTIAL = (r"(?<![\w.+/=-])[\w.+/=-]{0,100}?" + _CREDENTIAL_WORDS + r"[\w.-]{0,100}+[\\\"'\]]{0,3}\s*+(?:=>|[:=]=?)")
+_SCHEME = r"(?:(?i:bearer|basic|token)[ \t]+)?"
+#: Values in quotes, in escaped quotes, and without quotes up to a blank or the next setting.
+_VALUES = "|".join([
+    r"\s*+\"" + _SCHEME + r"(?:[^\"\\\r\n]|\\.)++(?=\")",
+    r"\s*+'" + _SCHEME + r"(?:[^'\\\r\n]|\\.)++(?=')",
+    r"\s*+\\[\"']" + _SCHEME + r"[^\"'\\\r\n]++(?=\\[\"'])",
+    r"[ \t]*+[\"']?" + _SCHEME + r"(?:(?![&;,](?:\s|$|[\w.-]{1,100}=))[^\s\"'<>])++",
+])
+_LONG = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}"
+_CANDIDATE = f"{_CREDENTIAL}(?:{_VALUES})|{_LONG}"
+_OPENING = r"\s*+\\?[\"']?" + _SCHEME
+#: What stands before the value in a match: a credential's name, or another name whose value has eight or more characters.
+_NAME = f"^(?:{_CREDENTIAL}{_OPENING}" + r"(?=\S)|[A-Za-z_+/-][A-Za-z0-9_+/-]*=(?=[^=].{7}))"
+#: Values that only point to a secret or stand for none: variables, templates, calls and empty literals.
+_REFERENCE = r"^(?:\$[A-Z_][A-Z0-9_]*|\$?\{.*\}|\$\(.*|[A-Za-z_][\w.]*\(.*|(?i:none|null|nil|true|false|undefined)[,;)]*)$"
 _CONTEXT = 48
 _SWITCHES = r"(?<=[a-z])(?=[0-9A-Z])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
-_CREDENTIAL_WORDS = r"(?i)(token|secret|passw|passwd|credential|api.?key|auth|bearer|private.?key)"
-#: The end of a text whose next word is assigned to a name that stands for a credential.
-_CREDENTIAL_NAME = _CREDENTIAL_WORDS + r"[\w.-]*[\"']?\s*[:=]\s*[\"']?$"
 _EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|demo|doc)"
-FEATURES = ["length", "switches", "digits", "variety", "coverage", "example_path", "assigned", "quoted", "credential_word"]
+FEATURES = ["length", "switches", "digits", "variety", "coverage", "example_path", "assigned", "quoted", "credential_word", "reference"]
 
 
 def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
@@ -38,9 +50,10 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     split = docs.select("doc_id", F.col(path_col).alias("path"), F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0)).alias("found"),
                         F.split("text", _CANDIDATE).alias("between")).where("size(found) > 0")
     name = F.regexp_extract("match", _NAME, 0)
-    return (split.select("doc_id", "path", "between", F.posexplode("found").alias("nth", "match"))
+    before = F.concat(F.coalesce(F.get("found", F.col("nth") - 1), F.lit("")), F.get("between", F.col("nth")), name)
+    return (split.select("doc_id", "path", "found", "between", F.posexplode("found").alias("nth", "match"))
             .select("doc_id", "path", "nth", F.substr("match", F.length(name) + 1).alias("candidate"),
-                    F.right(F.concat(F.get("between", F.col("nth")), name), F.lit(_CONTEXT)).alias("before"),
+                    F.right(before, F.greatest(F.lit(_CONTEXT), F.length(name))).alias("before"),
                     F.left(F.get("between", F.col("nth") + 1), F.lit(_CONTEXT)).alias("after")))
 
 
@@ -64,19 +77,22 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
             .withColumn("variety", F.size(F.array_distinct(F.split(c, ""))) / length)
             .withColumn("coverage", F.coalesce(F.col("covered") / length, F.lit(0.0)))
             .withColumn("example_path", F.coalesce(F.col("path").rlike(_EXAMPLE_PATHS), F.lit(False)).cast("double"))
-            .withColumn("assigned", F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"))
-            .withColumn("quoted", (F.col("before").rlike(r"[\"']$") & F.col("after").rlike(r"^[\"']")).cast("double"))
+            .withColumn("assigned", F.col("before").rlike(f"(?:=>|[:=]){_OPENING}$").cast("double"))
+            .withColumn("quoted", (F.col("before").rlike(r"[\"']" + _SCHEME + "$") & F.col("after").rlike(r"^\\?[\"']")).cast("double"))
             .withColumn("credential_word", F.col("before").rlike(_CREDENTIAL_WORDS).cast("double"))
+            .withColumn("reference", c.rlike(_REFERENCE).cast("double"))
             .drop("covered"))
 
 
 def labels() -> Column:
     """Labels for findings with ``FEATURES``, by how they are written: 1 secret, 0 false alarm, NULL unknown.
 
-    A value assigned to a name that stands for a credential is a secret, with or without quotes. A bare string is a false alarm.
+    A value assigned to a name that stands for a credential is a secret if it is quoted or a long string with a digit. A bare
+    string is a false alarm, and so is a mere reference to a value, such as a variable. Other values may be plain words.
     """
     signs = F.col("assigned") + F.col("quoted") + F.col("credential_word")
-    return F.when((signs == 3) | F.col("before").rlike(_CREDENTIAL_NAME), 1).when(signs == 0, 0)
+    named = F.col("before").rlike(f"{_CREDENTIAL}{_OPENING}$") & F.col("candidate").rlike(f"^{_LONG}$")
+    return F.when((signs == 0) | (F.col("reference") == 1), 0).when((signs == 3) | named, 1)
 
 
 def _assembled(rows: DataFrame) -> DataFrame:

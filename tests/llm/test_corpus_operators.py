@@ -237,6 +237,28 @@ def test_unquoted_credentials_are_secrets(spark, tmp_path):
     assert got == {_sha(a): True, _sha(b): True, _sha(c): True}
 
 
+def test_credentials_of_any_form_are_candidates(spark):
+    # Made-up credentials.
+    late = "abcdefghij" * 5 + "7"
+    forms = {'password = "QwErTyUiOpAsDfGhJkLz"': "QwErTyUiOpAsDfGhJkLz", "DB_PASSWORD=hunter2": "hunter2", f"see {late} there": late,
+             '{"password": "p@ss w\u00f6rd!"}': "p@ss w\u00f6rd!", "cfg['api_key'] = 'ab\\'c'": "ab\\'c", '\\"token\\": \\"abc\\", \\"x\\"': "abc",
+             "Authorization: Bearer AbCdEf": "AbCdEf", "?access_token=AbC&page=2": "AbC", "docker run --env=MY_LONG_SECRET_2=a;b&c": "a;b&c",
+             "build=0123456789abcdef": "0123456789abcdef", "Server=x;Password=xyz;Port=1": "xyz", "path/to/API_KEY=ab12cd34ef56": "ab12cd34ef56",
+             "the secret garden of the authors: one": None, "password = ": None}
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(forms)], DOCS)
+    got = {r.doc_id: r.candidate for r in secret_scan.candidates(rows).collect()}
+    assert {t: got.get(i) for i, t in enumerate(forms)} == forms
+
+
+def test_passwords_without_digits_are_secrets_and_references_are_not(spark, tmp_path):
+    # Made-up passwords.
+    draw = np.random.default_rng(4)
+    words = ["".join(draw.choice(list("abcdefghkmXYZQWRT"), 6 + i % 15)) for i in range(60)]
+    texts = [f'password = "{w}"' for w in words] + [f"password = read_{w}(x)" for w in words]
+    got = _verdicts(spark, tmp_path, texts)
+    assert got == {_sha(w): True for w in words} | {_sha(f"read_{w}(x)"): False for w in words}
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     assert repeated_passages.remove_repeated_passages(none).count() == 0
