@@ -26,6 +26,8 @@ _VECTORS = 1 << 14
 _NEIGHBOURS = 2
 _PIECE = 1 << 16
 _CACHED_WORDS = 400_000
+#: The table of context sums travels in this many parts of 8 KB, which ``_ADDERS`` tasks add up.
+_PARTS, _ADDERS = 1024, 32
 #: Letters and digits, or other signs in a row.
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 
@@ -134,32 +136,50 @@ class QualityNetwork:
         return 1 / (1 + np.exp(-np.clip(self._logits((x - self.shift) / self.scale) / self.temperature, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> tuple[np.ndarray, QualityNetwork | None]:
-    """Word vectors and network from about ``per_label`` labelled texts of each label.
-
-    ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1); rows without id or label teach nothing. Word vectors are
-    summed up by at most eight tasks, and the driver receives 4 MB from each of them and 0.5 KB for each
-    text. With fewer than two labels there is no network, and every text scores 0.5.
-    """
-    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    chosen = labelled_sample(known, "quality", "doc_id", per_label)  # bounded, so it can be broadcast
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality", "weight").repartition(8, "doc_id").cache()
+def _context_table(docs: DataFrame) -> np.ndarray:
+    """Context sums of all texts. Each task sends one table of 8 MB into the shuffle; the driver receives one table in all."""
     index = index_vectors()
+    part_type = "part int, sums binary"
+
+    def rows(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for part, values in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([values.tobytes()], pa.binary())], ["part", "sums"])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, buckets = np.zeros((_VECTORS, _DIMENSIONS), np.float32), _Buckets()
+        # The sums are whole numbers, so in double precision they do not depend on how texts are dealt to tasks.
+        sums, buckets = np.zeros((_VECTORS, _DIMENSIONS)), _Buckets()
         for batch in batches:
             for text in texts(batch):
                 for piece in _pieces(text, buckets):
                     if len(piece) > _NEIGHBOURS:
                         context_sums(piece, index, sums)
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+        yield from rows(dict(enumerate(np.split(sums, _PARTS))))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, values in zip(batch.column("part").to_pylist(), batch.column("sums")):
+                sums[part] = sums.get(part, 0) + np.frombuffer(values.as_buffer(), np.float64)
+        yield from rows(sums)
 
-    vectors = index / np.sqrt(8)
-    total = np.zeros_like(index)
-    for row in sample.select("text").mapInArrow(contexts, "sums binary").toLocalIterator():
-        total += np.frombuffer(row.sums, np.float32).reshape(total.shape)
-    vectors = vectors + total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
+    total = np.zeros((_PARTS, _VECTORS // _PARTS * _DIMENSIONS))
+    for row in docs.select("text").mapInArrow(contexts, part_type).repartition(_ADDERS, "part").mapInArrow(added, part_type).collect():
+        total[row.part] += np.frombuffer(row.sums, np.float64)
+    return total.reshape(index.shape)
+
+
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> tuple[np.ndarray, QualityNetwork | None]:
+    """Word vectors from all texts, and a network from about ``per_label`` labelled texts of each label.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1); rows without id or label teach
+    the network nothing. The driver receives 8 MB of context sums and 0.5 KB for each sampled text.
+    With fewer than two labels there is no network, and every text scores 0.5.
+    """
+    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    chosen = labelled_sample(known, "quality", "doc_id", per_label)  # bounded, so it can be broadcast
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality", "weight").repartition(8, "doc_id").cache()
+    total = _context_table(docs)
+    vectors = (index_vectors() / np.sqrt(8) + total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)).astype(np.float32)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = _Buckets()

@@ -181,6 +181,15 @@ def test_quality_without_labels_is_even(spark, docs):
     assert {r[0] for r in docs.select(quality.score("text", spark, model)).collect()} == {0.5}
 
 
+def test_words_of_unlabelled_texts_get_context(spark):
+    rows = spark.createDataFrame([(1, "good plain words here"), (2, "bad noisy signs there"), (3, "zebra quagga okapi giraffe")] * 2, "doc_id bigint, text string")
+    vectors, _ = quality.train(rows, spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int"))
+    index = quality.index_vectors()
+    bucket = lambda word: zlib.crc32(word.encode()) % len(index)
+    around = 2 * (index[bucket("quagga")] + index[bucket("okapi")])
+    assert np.allclose(vectors[bucket("zebra")], index[bucket("zebra")] / np.sqrt(8) + around / np.linalg.norm(around), atol=1e-5)
+
+
 def test_mixture_meets_its_targets(spark, sf_small):
     corpus = spark.read.parquet(f"{sf_small}/documents.parquet")
     fitted = mixing.Mixture(mixing.train_domains(corpus, "lang")).fit(corpus, {"en": 1, "de": 1, "fr": 1, "es": 1})
