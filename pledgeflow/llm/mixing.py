@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pledgeflow.llm.common import ASCII_BLANKS, labelled_sample, stored, unit_hash
 
 _FEATURES = 1 << 12
+#: Steps between two looks at whether the targets can be met.
+_PATIENCE = 5
 _WORDS, _COUNTS, _CLASS = "_mix_words", "_mix_counts", "_mix_class"
 
 
@@ -58,6 +60,7 @@ class Mixture:
             indexer, *self.stages = classifier.stages
             self.domains = list(indexer.labels)
         self.steps: list[list[float]] = []
+        self.least = 1.0
         self.targets: dict[str, float] = {}
         self.expected: dict[str, float] = {}
         self.fitted: DataFrame | None = None
@@ -73,12 +76,12 @@ class Mixture:
                 .drop(_WORDS, _COUNTS, "_mix_raw", "_mix_p", "_mix_best"))
 
     def rate(self) -> Column:
-        """The document's rate: every step so far, each kept at zero or above."""
+        """The document's rate: every step so far, each kept at ``least`` or above."""
         if not self.steps:
             return F.lit(1.0)
         steps = F.array(*(F.array(*map(F.lit, step)) for step in self.steps))
         pull = lambda step: F.aggregate(F.zip_with(step, "_mix_domains", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-        return F.aggregate(steps, F.lit(1.0), lambda r, step: F.greatest(F.lit(0.0), r - pull(step)))
+        return F.aggregate(steps, F.lit(1.0), lambda r, step: F.greatest(F.lit(self.least), r - pull(step)))
 
     def _tokens(self, rows: DataFrame) -> list[float]:
         """Expected tokens of each domain at the current rates."""
@@ -91,8 +94,9 @@ class Mixture:
         """Find the rates at which the domains' tokens have the given weights.
 
         Without ``weights`` each domain gets its share of the tokens to the power of ``smoothing``, which
-        lifts small domains. The total is the least at which no domain has to shrink, so
-        documents are repeated rather than dropped. Steps end when all domains are within
+        lifts small domains. No rate falls below 1, so documents are repeated and never dropped, unless a domain
+        has the weight 0. The total starts as the least at which no domain has to shrink. Where domains overlap, it is
+        raised while one of them has more tokens than its target. Steps end when all domains are within
         ``tolerance`` of the total, or after ``most_steps``. Without domains or tokens all rates stay 1.
         """
         rows = self.fitted = stored(self._scored(docs), "mixing")
@@ -108,8 +112,12 @@ class Mixture:
         wanted = [x / sum(wanted) for x in wanted]
         total = max(t / w for t, w in zip(there, wanted) if w > 0)
         targets = [w * total for w in wanted]
+        self.least = 1.0 if all(w > 0 for t, w in zip(there, wanted) if t) else 0.0
         now = there
         while max(abs(a - b) for a, b in zip(now, targets)) > tolerance * total and len(self.steps) < most_steps:
+            if self.least and len(self.steps) % _PATIENCE == _PATIENCE - 1:
+                total = max(total, *(x / w for x, w in zip(now, wanted) if w > 0))
+                targets = [w * total for w in wanted]
             # Measured in tokens per domain, the problem's curvature is 1 at most, so a full step is safe.
             self.steps.append([(a - b) / t if t else 0.0 for a, b, t in zip(now, targets, there)])
             now = self._tokens(rows)

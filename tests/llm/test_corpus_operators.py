@@ -201,6 +201,18 @@ def test_mixture_meets_its_targets(spark, sf_small):
     assert sorted(fitted.rates().collect()) == sorted(rates)
 
 
+def test_mixing_overlapping_domains_drops_no_document(spark, monkeypatch):
+    """A fifth of each document's membership is spread evenly over three domains."""
+    shares = np.eye(3)[[0] * 320 + [1] * 40 + [2] * 40] * 0.8 + 0.2 / 3
+    rows = spark.createDataFrame([(i, 100.0, p.tolist()) for i, p in enumerate(shares)], "doc_id bigint, _mix_tokens double, _mix_domains array<double>")
+    mixture = mixing.Mixture(None)
+    mixture.domains = ["a", "b", "c"]
+    monkeypatch.setattr(mixture, "_scored", lambda docs: rows)
+    rates = mixture.fit(rows).rates().collect()
+    assert min(r.rate for r in rates) >= 1 and min(r.copies for r in rates) >= 1
+    assert all(abs(mixture.expected[d] - mixture.targets[d]) <= 1e-3 * sum(mixture.targets.values()) for d in mixture.domains)
+
+
 def test_mixing_without_domains_keeps_every_rate(spark, docs):
     for rows in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
         fitted = mixing.Mixture(mixing.train_domains(rows, "lang")).fit(rows)
