@@ -49,16 +49,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(votes * 2 > total, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fp): each document's fingerprint as a signed 64-bit integer."""
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text",
+                 carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fp): each document's fingerprint as a signed 64-bit integer, with the bigint columns named in ``carried``."""
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), *carried)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle_words) for t in raw_texts(batch)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64)), *map(batch.column, carried)],
+                                                  ["doc_id", "fp", *carried])
 
-    return rows.mapInArrow(run, "doc_id bigint, fp bigint")
+    return rows.mapInArrow(run, ", ".join(f"{name} bigint" for name in ("doc_id", "fp", *carried)))
 
 
 def _block_keys(fp: Column) -> Column:
@@ -114,9 +116,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+    """One row of each group of near duplicates, the one with the smallest doc_id, with all its columns.
 
-    Documents without an id stay. Rows that share an id are one document and stay or go together.
+    Rows are told apart by id and text, so ids may repeat or be missing. A row without an id stays only if no row of its
+    group has one.
     """
-    copies = near_duplicates(docs, shingle_words).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    rows = cut_lineage(fingerprints(hashed, shingle_words, carried=("_text_hash",))
+                       .groupBy("doc_id", "_text_hash", "fp").agg(F.count("*").alias("copies")))
+    distinct = cut_lineage(rows.select("fp").distinct().withColumn("first_doc", F.col("fp")))
+    roots = connected_components(links(distinct))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text_hash", "copies"))
+    kept = cut_lineage(rows.join(roots, rows.fp == roots.node, "left").groupBy(F.coalesce("root", "fp")).agg(first.alias("row"))
+                       .select(F.col("row.doc_id").alias("_kept_id"), F.col("row._text_hash").alias("_kept_hash"), "row.copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash"))
+    single = hashed.join(kept.where("copies = 1"), same, "left_semi")
+    repeated = hashed.join(kept.where("copies > 1"), same, "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+    return single.union(repeated).drop("_text_hash")

@@ -52,6 +52,13 @@ def test_copies_and_benchmark_passages_go_and_the_rest_stays(spark, tmp_path):
     assert {r.doc_id for r in written.collect()} == {1, 2, 5, 6}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (_prose(seed, 200) for seed in range(4))
+    docs = [_document(7, a), _document(7, a), _document(3, b), _document(5, b), _document(5, c), _document(None, d), _document(None, d), _document(None, a)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(docs, DOCS), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, d), (3, b), (5, c), (7, a)]
+
+
 def test_rejected_documents_go(spark, tmp_path):
     """Good texts are prose, bad ones repeat a few signs; labels exist for most of them."""
     docs = [_document(i, _prose(i, 120) if i % 2 else "$$$ ### " * (40 + i)) for i in range(80)]
@@ -62,8 +69,8 @@ def test_rejected_documents_go(spark, tmp_path):
 @pytest.mark.parametrize("docs", [[], [_document(None, None, None)] * 3, [_document(1, None, None), _document(2, "", "en"), _document(2, "", "en")]],
                          ids=["empty", "null", "blank"])
 def test_tables_without_content(spark, tmp_path, docs):
-    """Rows without an id stay; blank texts are near duplicates of each other, and rows with one id are one document."""
+    """Blank texts are near duplicates of each other, with or without an id, so one row stays."""
     folder = _folder(spark, tmp_path, docs, [], [])
-    kept = [d[0] for d in docs if d[0] in (None, 1)]
+    kept = [d[0] for d in docs[:1]]
     written = corpus_pipeline.run(spark, folder)
     assert [(r.doc_id, r.n_tokens) for r in written.collect()] == [(d, 1) for d in kept]
