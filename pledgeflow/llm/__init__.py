@@ -3,8 +3,8 @@
 Each module holds one operator working on a table of documents (or embeddings):
 benchmark decontamination, token files, quality scoring, nearest neighbours, removal
 of repeated passages, source mixing, secret scanning, SimHash near-duplicates,
-sharding and language identification. ``jobs`` reads the tables of a data folder and
-applies them with production parameters.
+sharding, language identification, audits of text filters, a language model and whitening.
+``jobs`` reads the tables of a data folder and applies them with production parameters.
 
 Functions that run inside Python workers are shipped by value, so executors need the
 third-party libraries but not this package.

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from pledgeflow.llm import (
     decontamination,
+    filter_audit,
     language_id,
+    language_model,
     mixing,
     neighbours,
     quality,
@@ -22,6 +24,7 @@ from pledgeflow.llm import (
     sharding,
     simhash,
     token_files,
+    whitening,
 )
 from pledgeflow.llm.common import stored
 from pledgeflow.sources.tables import read_table
@@ -112,3 +115,20 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = stored(secret_scan.features(secret_scan.candidates(docs), secret_scan.dictionary(docs)), "secret_scan")
     return secret_scan.judge(found, secret_scan.train(found.withColumn("secret", secret_scan.labels())))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document under a language model of those outside fold 2 of 7."""
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    scored = language_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 16 leading principal components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), k=16)
