@@ -1,4 +1,4 @@
-"""Writers: new tables, versioned feeds and snapshots.
+"""Writers: new tables, tables that keep constraints, versioned feeds and snapshots.
 
 Plain Parquet folders cannot be updated in place, so every writer here creates a
 new folder and never writes to a path that is being read. A folder is complete
@@ -10,10 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pledgeflow.operators.quality import violation
+from pledgeflow.plans.workspace import new_run_dir
 
 # CSV options that round-trip values exactly: a header row, quotes escaped by
 # doubling, and blanks around values kept.
@@ -30,21 +36,88 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
+def quoted_name(target: str) -> tuple[str, str]:
+    """(namespace, table) of a catalog name of one to three parts, quoted for SQL; the namespace may be empty.
+
+    Parts may be quoted with backticks themselves.
+    """
+    if not re.fullmatch(r"(?:`(?:[^`]|``)+`|[^.`]+)(?:\.(?:`(?:[^`]|``)+`|[^.`]+)){0,2}", target):
+        raise ValueError(f"not a table name of one to three parts: {target}")
+    parts = [p if p[0] == "`" else f"`{p}`" for p in re.findall(r"`(?:[^`]|``)+`|[^.`]+", target)]
+    return ".".join(parts[:-1]), ".".join(parts)
+
+
+def _create_database(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    if namespace:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}" + (f" LOCATION '{location}'" if location else ""))
+
+
 def write_new_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Write a table that must not exist yet: a folder path, or ``namespace.table`` in the catalog."""
+    """Write a table that must not exist yet: a folder path, or a catalog name of one to three parts."""
     if _is_path(target):
         df.write.mode("errorifexists").format(fmt).save(target)
         return
-    if "." in target:
-        namespace = target.split(".")[0]
-        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    df.write.mode("errorifexists").format(fmt).saveAsTable(target)
+    namespace, name = quoted_name(target)
+    _create_database(df.sparkSession, namespace)
+    df.write.mode("errorifexists").format(fmt).saveAsTable(name)
+
+
+# Table properties whose names start so hold the constraints of a table.
+_CONSTRAINT = "constraint."
+
+
+def create_constrained_table(spark: SparkSession, target: str, schema: T.StructType, rules: Mapping[str, str],
+                             location: str | None = None) -> None:
+    """Create an empty catalog table that keeps its row constraints; fails if it exists.
+
+    ``rules`` maps names to SQL predicates. ``location`` is where the database goes if it is new.
+    """
+    namespace, name = quoted_name(target)
+    _create_database(spark, namespace, location)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    text = lambda value: value.replace("\\", "\\\\").replace("'", "\\'")
+    kept = ", ".join(f"'{_CONSTRAINT}{text(rule)}' = '{text(predicate)}'" for rule, predicate in rules.items())
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet" + (f" TBLPROPERTIES ({kept})" if kept else ""))
+
+
+def table_constraints(spark: SparkSession, target: str) -> dict[str, str]:
+    """The row constraints that a catalog table keeps, by name."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {quoted_name(target)[1]}").collect()
+    return {r.key.removeprefix(_CONSTRAINT): r.value for r in found if r.key.startswith(_CONSTRAINT)}
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """The rows written once, so that the table they were counted in may change."""
+    path = new_run_dir(df.sparkSession, "refused_appends")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_rows(df: DataFrame, target: str, each: str | None = None) -> DataFrame:
+    """Append rows to a catalog table unless they break its constraints; returns what was refused.
+
+    Without ``each``, all rows are one append. With it, the rows of each value of that column are an append of
+    their own, and all of them take one pass. The result has one row per refused append and broken constraint:
+    ``append`` (the value of the column, as text), ``constraint`` and ``n``, the rows that break it.
+    """
+    spark, name = df.sparkSession, quoted_name(target)[1]
+    rules = table_constraints(spark, target)
+    group = (F.col(each).cast("string") if each else F.lit(None).cast("string")).alias("append")
+    broken = F.array(*(F.struct(F.lit(rule).alias("constraint"), violation(p).alias("is_broken")) for rule, p in rules.items()))
+    if rules:
+        counts = df.select(group, F.inline(broken)).where("is_broken").groupBy("append", "constraint").agg(F.count("*").alias("n"))
+        refused = _kept(counts)
+    else:
+        refused = spark.createDataFrame([], "append string, constraint string, n bigint")
+    good = df.withColumn("_append", group).alias("new").join(refused.select("append").distinct().alias("bad"), F.expr("_append <=> append"), "left_anti")
+    good.select(*spark.table(name).columns).write.mode("append").format("parquet").saveAsTable(name)
+    return refused
 
 
 def read_table_or_path(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     if _is_path(target):
         return spark.read.format(fmt).load(target)
-    return spark.table(target)
+    return spark.table(quoted_name(target)[1])
 
 
 def _version_name() -> str:

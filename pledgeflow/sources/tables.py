@@ -21,6 +21,7 @@ from pledgeflow.functions.schema import (
     EXPORT_LINE_SCHEMA,
     UPDATE_SCHEMA,
 )
+from pledgeflow.sources.spreadsheets import load_sheets
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "campaigns": CAMPAIGN_SCHEMA,
@@ -64,17 +65,12 @@ def export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_table(spark: SparkSession, path: str, schema: T.StructType = CAMPAIGN_SCHEMA,
                  fmt: str = "csv") -> DataFrame:
-    """Bulk-load spreadsheet exports (CSV with a header, or Parquet) into typed rows.
+    """Bulk-load campaign spreadsheets (CSV files with a header, or another format) into typed rows.
 
-    CSV is read with the declared schema and FAILFAST, so a malformed file stops the
-    load instead of silently producing NULLs; use the export-line ingest for files
-    that must be loaded with a quarantine.
+    CSV columns are found by their header names, so files may order them differently; absent ones give NULL
+    and others are left out. A file or record that does not parse stops the load; use
+    ``spreadsheets.import_sheets`` for files that must be loaded with a quarantine.
     """
     if fmt == "csv":
-        return (spark.read.schema(schema)
-                .option("header", True).option("escape", '"').option("mode", "FAILFAST")
-                # Blanks are data: outcome labels differ by a trailing blank.
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-                .csv(path))
+        return load_sheets(spark, path)
     return spark.read.schema(schema).format(fmt).load(path)

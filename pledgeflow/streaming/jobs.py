@@ -17,7 +17,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,13 +34,15 @@ EPOCH_LOG_SCHEMA = T.StructType([
 ])
 
 
-def _start(writer, trigger_once: bool) -> StreamingQuery:
+def start(writer, trigger_once: bool) -> StreamingQuery:
+    """Start a query that drains what is available, or one that keeps running."""
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _finish(queries: list[StreamingQuery], trigger_once: bool) -> None:
+def finish(queries: list[StreamingQuery], trigger_once: bool) -> None:
+    """Wait for queries that drain what is available; raise what stopped them."""
     if trigger_once:
         for q in queries:
             q.awaitTermination()
@@ -75,6 +77,17 @@ class EpochSink:
         (spark.createDataFrame([(int(epoch_id), attempt)], EPOCH_LOG_SCHEMA)
          .write.mode("append").parquet(self.log))
 
+    def last_epoch(self, spark: SparkSession) -> int | None:
+        """The newest recorded micro-batch."""
+        return self._logged(spark).agg(F.max("epoch_id")).first()[0]
+
+    def read_epoch(self, spark: SparkSession, schema: T.StructType, epoch_id: int | None) -> DataFrame:
+        """Committed rows of one epoch, from its own folder; no rows for None."""
+        if epoch_id is None:
+            return spark.createDataFrame([], schema)
+        attempt = self._logged(spark).where(F.col("epoch_id") == epoch_id).first().attempt
+        return spark.read.schema(schema).parquet(os.path.join(self.folder, f"epoch_id={epoch_id}", f"attempt={attempt}"))
+
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Committed rows of every epoch, with their ``epoch_id``."""
         full = T.StructType(list(schema.fields) + list(EPOCH_LOG_SCHEMA.fields))
@@ -114,9 +127,21 @@ class KeyedTable:
     def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
+
+    def exists(self, spark: SparkSession) -> bool:
+        return path_exists(spark, self.log)
+
+    def touched(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of all buckets that hold an id of the batch."""
+        copies = self._copies(batch.sparkSession)
+        numbers = batch.select(self._bucket().alias("bucket")).distinct().collect()
+        return self._read(batch.sparkSession, sorted(copies[r.bucket] for r in numbers if r.bucket in copies))
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
+        bucket = self._bucket()
         changed = batch.select(*self.schema.names).persist()
         try:
             touched = sorted(r.bucket for r in changed.select(bucket.alias("bucket")).distinct().collect())
@@ -124,7 +149,8 @@ class KeyedTable:
                 return
             copies, attempt = self._copies(spark), uuid.uuid4().hex
             old = self._read(spark, [copies[b] for b in touched if b in copies])
-            (self.merge(old.unionByName(changed)).withColumn("bucket", bucket).repartition("bucket")
+            # Several tasks share a bucket, so that a large table's buckets need not fit into one each.
+            (self.merge(old.unionByName(changed)).withColumn("bucket", bucket).repartition("bucket", F.pmod(F.hash("id"), F.lit(_BUCKET_TASKS)))
              .write.mode("errorifexists").partitionBy("bucket").parquet(os.path.join(self.folder, f"attempt={attempt}")))
         finally:
             changed.unpersist()
@@ -142,6 +168,9 @@ class KeyedTable:
         return self._read(spark, sorted(self._copies(spark).values()))
 
 
+# The most tasks, and files, that one bucket is written by.
+_BUCKET_TASKS = 16
+
 _COPY_SCHEMA = T.StructType([
     T.StructField("epoch_id", T.LongType()),
     T.StructField("written_at", T.TimestampNTZType()),
@@ -162,7 +191,7 @@ def start_ingest(lines: DataFrame, state_dir: str, trigger_once: bool = True) ->
     with their reason, under ``ok=false``. One query means one parse per line; the
     file sink's metadata log makes each micro-batch visible exactly once.
     """
-    query = _start(csv_export.parse_export_lines(lines).writeStream.format("parquet").outputMode("append")
+    query = start(csv_export.parse_export_lines(lines).writeStream.format("parquet").outputMode("append")
                    .partitionBy("ok")
                    .option("path", os.path.join(state_dir, "lines"))
                    .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "lines")), trigger_once)
@@ -171,7 +200,7 @@ def start_ingest(lines: DataFrame, state_dir: str, trigger_once: bool = True) ->
 
 def run_ingest_stream(lines: DataFrame, batches: DataFrame, state_dir: str) -> DataFrame:
     """Drain the line stream into the typed table and return all typed rows so far."""
-    _finish(start_ingest(lines, state_dir, True), True)
+    finish(start_ingest(lines, state_dir, True), True)
     return ingested(batches, state_dir)
 
 
@@ -204,7 +233,7 @@ _CURRENT_SCHEMA = T.StructType(
     + [T.StructField("last_exported_at", T.TimestampNTZType()), T.StructField("last_batch_id", T.LongType())])
 
 
-def _current_table(state_dir: str, buckets: int = 64) -> KeyedTable:
+def current_table(state_dir: str, buckets: int = 64) -> KeyedTable:
     return KeyedTable(os.path.join(state_dir, "current"), _CURRENT_SCHEMA,
                       lambda rows: ops.latest_versions(ops.current_state_as_versions(rows)), buckets)
 
@@ -217,21 +246,21 @@ def start_current_state(updates: DataFrame, state_dir: str, trigger_once: bool =
     The table itself is the memory of earlier rows, so the query needs no state store and no
     watermark: a late row wins whenever it is the latest by the winner order.
     """
-    table = _current_table(state_dir, buckets)
+    table = current_table(state_dir, buckets)
     writer = (updates.writeStream
               .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "current"))
               .foreachBatch(lambda batch, epoch: table(ops.latest_versions(batch), epoch)))
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current-state table: every campaign's latest version so far."""
-    return _current_table(state_dir).read(spark)
+    return current_table(state_dir).read(spark)
 
 
 def run_current_state_stream(updates: DataFrame, state_dir: str) -> DataFrame:
     spark = updates.sparkSession
-    _finish([start_current_state(updates, state_dir, True)], True)
+    finish([start_current_state(updates, state_dir, True)], True)
     return current_state(spark, state_dir)
 
 
@@ -254,7 +283,7 @@ def start_newly_funded(updates: DataFrame, state_dir: str, trigger_once: bool =
     writer = (updates.writeStream
               .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "funding"))
               .foreachBatch(lambda batch, epoch: table(ops.earliest_funding(ops.funding_times(batch)), epoch)))
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
 
 
 def newly_funded(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -267,7 +296,7 @@ def newly_funded(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def run_newly_funded_stream(updates: DataFrame, state_dir: str) -> DataFrame:
     spark = updates.sparkSession
-    _finish([start_newly_funded(updates, state_dir, True)], True)
+    finish([start_newly_funded(updates, state_dir, True)], True)
     return newly_funded(spark, state_dir)
 
 
@@ -282,10 +311,10 @@ _GATE_SCHEMA = T.StructType(
 def start_gate(updates: DataFrame, state_dir: str, trigger_once: bool = True) -> list[StreamingQuery]:
     """Running violation counts per batch (state store) and the rows staged per batch."""
     counts = ops.batch_gate(updates)
-    q1 = _start(counts.writeStream.outputMode("update")
+    q1 = start(counts.writeStream.outputMode("update")
                 .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "gate"))
                 .foreachBatch(EpochSink(os.path.join(state_dir, "gate_counts"))), trigger_once)
-    q2 = _start(updates.writeStream.format("parquet").outputMode("append")
+    q2 = start(updates.writeStream.format("parquet").outputMode("append")
                 .option("path", os.path.join(state_dir, "staged"))
                 .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", "staged")), trigger_once)
     return [q1, q2]
@@ -356,5 +385,5 @@ def history(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def run_gate_stream(updates: DataFrame, state_dir: str) -> DataFrame:
     spark = updates.sparkSession
-    _finish(start_gate(updates, state_dir, True), True)
+    finish(start_gate(updates, state_dir, True), True)
     return release_accepted(spark, state_dir)

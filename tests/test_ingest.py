@@ -105,14 +105,16 @@ def test_odd_lines_are_quarantined_with_reasons(spark, tmp_path):
         (1, 14, "16,Name,Games,Tabletop,Canada,2015-06-01 08:00:00,2015-06-03 00:00:00,$500,0,0,Failed"),
         (1, 15, "17,Name,Games,Tabletop,Canada,2015-06-01 08:00:00,2015-06-03 00:00:00,-5.25,0,1.5,Failed"),
         (1, 16, good),
+        (1, 17, '4,ab"c,d"e,Games,Tabletop,Canada,,,10,0,0,Failed'),
     ]
     lines = spark.createDataFrame(rows, EXPORT_LINE_SCHEMA)
     parsed = csv_export.parse_export_lines(lines)
     by_line = {r["line_no"]: r for r in parsed.collect()}
-    assert set(by_line) == set(range(2, 17)) - {3, 4}
+    assert set(by_line) == set(range(2, 18)) - {3, 4}
     assert by_line[2]["ok"] and by_line[2]["name"] == 'Dice, "deluxe"' and by_line[2]["pledged"] == 1500.5
     assert by_line[2]["state"] == "Successful"
     assert by_line[16]["ok"]
+    assert by_line[17]["ok"] and by_line[17]["name"] == 'ab"c,d"e'
     assert by_line[12]["ok"] and by_line[12]["name"] is None and by_line[12]["goal"] is None
     for bad, reason in [(5, "bad goal"), (6, "bad goal"), (7, "bad launched"), (8, "expected 11 fields, found 10"),
                         (9, "expected 11 fields, found 12"), (10, "unbalanced quotes"), (11, "bad id"),
