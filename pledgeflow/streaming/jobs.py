@@ -149,8 +149,8 @@ class KeyedTable:
                 return
             copies, attempt = self._copies(spark), uuid.uuid4().hex
             old = self._read(spark, [copies[b] for b in touched if b in copies])
-            # Several tasks share a bucket, so that a large table's buckets need not fit into one each.
-            (self.merge(old.unionByName(changed)).withColumn("bucket", bucket).repartition("bucket", F.pmod(F.hash("id"), F.lit(_BUCKET_TASKS)))
+            # Adaptive execution splits a large bucket among several tasks and gives small ones to one.
+            (self.merge(old.unionByName(changed)).withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
              .write.mode("errorifexists").partitionBy("bucket").parquet(os.path.join(self.folder, f"attempt={attempt}")))
         finally:
             changed.unpersist()
@@ -168,9 +168,6 @@ class KeyedTable:
         return self._read(spark, sorted(self._copies(spark).values()))
 
 
-# The most tasks, and files, that one bucket is written by.
-_BUCKET_TASKS = 16
-
 _COPY_SCHEMA = T.StructType([
     T.StructField("epoch_id", T.LongType()),
     T.StructField("written_at", T.TimestampNTZType()),

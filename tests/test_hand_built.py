@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pledgeflow.functions import stats
 from pledgeflow.functions.schema import BATCH_SCHEMA, CAMPAIGN_SCHEMA, EXPORT_LINE_SCHEMA, UPDATE_SCHEMA
 from pledgeflow.functions.stats import exact_percentiles
 from pledgeflow.operators import classifier as learned
@@ -38,7 +39,10 @@ def values(df, *columns: str) -> list[tuple]:
     return [tuple(r) for r in df.select(*columns).collect()]
 
 
-def test_percentiles_of_tiny_tied_and_large_groups(spark):
+@pytest.mark.parametrize("group_rows", [50_000, 3_000, 20])
+def test_percentiles_of_tiny_tied_and_large_groups(spark, monkeypatch, group_rows):
+    """Large groups are aggregated whole, by one bracket, or by brackets that are narrowed."""
+    monkeypatch.setattr(stats, "GROUP_ROWS", group_rows)
     small = [("one", 7.0), ("two", 1.0), ("two", 2.0), ("ties", 5.0), ("ties", 5.0), ("ties", 5.0), ("ties", 9.0),
              (None, 3.0), (None, None), ("none", None)]
     large = spark.range(50_001).select(F.lit("large").alias("k"), (F.col("id") * 7919 % 50_001).cast("double").alias("v"))
