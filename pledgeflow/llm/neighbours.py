@@ -3,7 +3,8 @@
 A tree fitted on a sample splits the space into leaves, and every vector is stored under its
 leaf. A query walks the tree best bin first: a priority queue always opens the node whose centre
 is nearest, until enough leaves are visited. How many are enough is measured on sample queries whose true
-neighbours are known.
+neighbours are known. Equal vectors count once in this, since their own copies are easy to find, and every
+query goes on until its leaves hold as many vectors as it asks for.
 
 Leaves are compared with their queries in blocks of bounded size, so neither a crowded leaf nor a
 popular one has to fit into one task.
@@ -44,6 +45,7 @@ class ClusterTree:
         self.centres: list[np.ndarray] = []
         self.children: list[list[int]] = []
         self.visits = 1
+        self.rows: dict[int, int] = {}
         self._grow(sample, leaf_rows, np.random.default_rng(9))
         self.leaves = [n for n, below in enumerate(self.children) if not below]
 
@@ -70,13 +72,17 @@ class ClusterTree:
                 near = np.argmin((centres * centres).sum(axis=1) - 2 * x[rows] @ centres.T, axis=1)
                 at[rows] = np.array(self.children[node])[near]
 
-    def leaves_for(self, query: np.ndarray, most: int | None = None) -> list[int]:
-        """Leaves for a query, nearest first, found by opening the best node of a priority queue."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < (most or self.visits):
+    def leaves_for(self, query: np.ndarray, visits: int, least: int = 0) -> list[int]:
+        """Leaves for a query, nearest first, found by opening the best node of a priority queue.
+
+        At least ``visits`` leaves, and more until they hold ``least`` vectors, as far as there are any.
+        """
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or held < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(node)
+                held += self.rows.get(node, 0)
             for child in self.children[node]:
                 heapq.heappush(queue, (-float(query @ self.centres[child]), child))
         return found
@@ -100,15 +106,18 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def fit_tree(vectors: DataFrame, k: int, recall: float, sample_rows: int = 20_000, leaf_rows: int = 100) -> ClusterTree | None:
-    """A tree over about ``sample_rows`` vectors chosen by a hash of their id; None for an empty table.
+    """A tree over the distinct ones of about ``sample_rows`` vectors chosen by a hash of their id; None for an empty table.
 
     ``leaf_rows`` is the most that a leaf holds of the sample.
     """
-    total = vectors.count()
+    total, shortest, longest = vectors.agg(F.count("*"), F.min(F.size("vec")), F.max(F.size("vec"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have lengths from {shortest} to {longest}; all must have the same")
     chosen = vectors.where(unit_hash("vec_id", seed=4) * total < sample_rows).orderBy("vec_id").select("vec").toPandas()["vec"]
     if chosen.empty:
         return None
-    sample = np.stack(chosen)
+    sample = np.unique(np.stack(chosen), axis=0)
+    sample = sample[np.random.default_rng(6).permutation(len(sample))]
     tree = ClusterTree(sample, leaf_rows)
     tree.calibrate(sample, sample[:: max(1, len(sample) // 300)], k + 1, recall)
     return tree
@@ -143,11 +152,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     ``queries`` holds rows of ``vectors``. Vectors that are NULL, zero or not finite take no part. Of
     equal vectors only the k + 1 with the smallest ids can be among the results, so only those are
-    compared; equal scores rank by the smaller id. All vectors must have one length.
+    compared; equal scores rank by the smaller id. All vectors must have one length; otherwise a ValueError
+    tells which lengths there are.
     """
     every = usable(vectors, id_col, vector_col)
     copies = F.row_number().over(W.partitionBy("vec").orderBy("vec_id"))
-    tree = fit_tree(every, k, recall)
+    searched = stored(every.withColumn("_copy", copies).where(f"_copy <= {k + 1}").select("vec_id", "vec"), "neighbours")
+    tree = fit_tree(searched, k, recall)
     empty = "query_id bigint, rank int, vec_id bigint, score double"
     if tree is None:
         return vectors.sparkSession.createDataFrame([], empty)
@@ -160,10 +171,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(leaf=[tree.leaves_for(q) for q in batch["query"]]).explode("leaf").astype({"leaf": "int64"})
+                yield batch.assign(leaf=[tree.leaves_for(q, tree.visits, k + 1) for q in batch["query"]]).explode("leaf").astype({"leaf": "int64"})
 
-    placed = stored(every.withColumn("_copy", copies).where(f"_copy <= {k + 1}").select("vec_id", "vec")
-                    .mapInPandas(place, "vec_id bigint, vec array<double>, leaf bigint"), "neighbours")
+    placed = stored(searched.mapInPandas(place, "vec_id bigint, vec array<double>, leaf bigint"), "neighbours")
+    tree.rows = {r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()}  # one entry for each leaf of the tree
     asked = (usable(queries, id_col, vector_col).select(F.col("vec_id").alias("query_id"), F.col("vec").alias("query"))
              .mapInPandas(route, "query_id bigint, query array<double>, leaf bigint"))
     asked = stored(asked, "neighbours")

@@ -85,30 +85,32 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _offers(docs: DataFrame, window: int) -> DataFrame:
-    """(key, doc_id, text_key, at): the anchors of each text, and at -1 the hash of the whole text."""
+    """(key, more, doc_id, text_key, at): the anchors of each text, and at -1 the whole text by a hash of 128 bits."""
     half = (window + 1) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
         for batch in batches:
-            keys, places, rows = [], [], []
+            keys, more, places, rows = [], [], [], []
             for i, text in enumerate(raw_texts(batch)):
                 words = text.split()
                 if len(words) < window:
                     continue
                 hashes = window_hashes(words, half)
                 at = anchors(hashes, window - half + 1)
-                keys += [np.array([xxhash.xxh64_intdigest(b" ".join(words), 1)], np.uint64), hashes[at]]
+                whole = np.frombuffer(xxhash.xxh128_digest(b" ".join(words)), np.uint64)
+                keys += [whole[:1], hashes[at]]
+                more += [whole[1:], np.zeros(len(at), np.uint64)]
                 places += [np.array([-1]), at]
                 rows.append(np.full(len(at) + 1, i))
             if rows:
                 row = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(np.concatenate(keys)), batch.column("doc_id").take(row), batch.column("text_key").take(row),
-                     pa.array(np.concatenate(places).astype(np.int32))], ["key", "doc_id", "text_key", "at"])
+                    [_signed(np.concatenate(keys)), _signed(np.concatenate(more)), batch.column("doc_id").take(row), batch.column("text_key").take(row),
+                     pa.array(np.concatenate(places).astype(np.int32))], ["key", "more", "doc_id", "text_key", "at"])
 
-    return docs.mapInArrow(run, "key bigint, doc_id bigint, text_key bigint, at int")
+    return docs.mapInArrow(run, "key bigint, more bigint, doc_id bigint, text_key bigint, at int")
 
 
 def _windows(candidates: DataFrame, window: int) -> DataFrame:
@@ -171,21 +173,27 @@ def _digests(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, text_key bigint, n_words bigint, n_removed bigint, kept_sha256 string")
 
 
+def repeated_offers(offers: DataFrame) -> DataFrame:
+    """The offers that several documents make, with the ``first`` of these. Whole texts are only compared with whole texts."""
+    offers = offers.withColumn("whole", F.col("at") < 0)
+    keys = ["key", "more", "whole"]
+    # Written first, so that the join below shuffles both sides and Spark can split a passage found everywhere.
+    repeats = cut_lineage(offers.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                          .where("first < last").select(*keys, "first"))
+    return offers.join(repeats, keys)
+
+
 def repeated_windows(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Candidate documents with text, the window starts to remove from them, and exact copies.
 
     ``docs`` has doc_id, text_key (a hash of the text) and text.
     """
-    offers = stored(_offers(docs.where("doc_id is not null"), window), "repeated_passages")
-    # Written first, so that the join below shuffles both sides and Spark can split a passage found everywhere.
-    repeats = cut_lineage(offers.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                          .where("first < last").select("key", "first"))
-    again = offers.join(repeats, "key")
+    again = repeated_offers(stored(_offers(docs.where("doc_id is not null"), window), "repeated_passages"))
     # A copy of an earlier text goes as a whole, and all its windows also start in the earlier one.
     copies = again.where("at = -1 and first < doc_id").select("doc_id", "text_key").distinct()
     survivors = (again.where("at >= 0").join(copies, ["doc_id", "text_key"], "left_anti")
                  .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("at")))
-    candidates = stored(docs.join(survivors.hint("shuffle_hash"), ["doc_id", "text_key"])
+    candidates = stored(docs.join(survivors, ["doc_id", "text_key"])
                         .select("doc_id", "text_key", "text", "at"), "repeated_passages")
     found = _windows(candidates, window)
     first = cut_lineage(found.groupBy("key", "more").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

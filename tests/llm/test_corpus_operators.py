@@ -161,6 +161,34 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert hits / (10 * len(got)) >= 0.9
 
 
+@pytest.mark.parametrize("copies", [0.5, 0.9, 0.96])
+def test_copies_do_not_hide_other_neighbours(spark, copies):
+    """Queries that are not copies find their neighbours however many rows are equal."""
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(4000, 32))
+    x[draw.permutation(4000)[: int(4000 * copies)]] = x[0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got: dict = {}
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    alone = [q for q in range(0, 4000, 20) if (x[q] != x[0]).any()]
+    assert all(len(got[q]) == 20 for q in range(0, 4000, 20))
+    true = {q: {*[i for i in np.lexsort((np.arange(4000), -(x * x[q]).sum(axis=1))) if i != q][:20]} for q in alone}
+    assert np.mean([len(got[q] & true[q]) / 20 for q in alone]) >= 0.9
+
+
+def test_vectors_of_several_lengths_are_refused(spark):
+    vectors = spark.createDataFrame([(1, [1.0]), (2, [1.0, 2.0])], "vec_id bigint, embedding array<double>")
+    with pytest.raises(ValueError, match="lengths from 1 to 2"):
+        neighbours.nearest(vectors, vectors)
+
+
+def test_whole_texts_are_told_apart_by_128_bits(spark):
+    """Of five offers with one 64-bit key, only the two equal whole texts and the two equal anchors belong together."""
+    offers = spark.createDataFrame([(5, 1, 1, 0, -1), (5, 1, 2, 0, -1), (5, 2, 3, 0, -1), (5, 0, 4, 0, 7), (5, 0, 5, 0, 9)], "key bigint, more bigint, doc_id bigint, text_key bigint, at int")
+    assert {(r.doc_id, r.first) for r in repeated_passages.repeated_offers(offers).collect()} == {(1, 1), (2, 1), (4, 4), (5, 4)}
+
+
 def test_quality_and_language_on_rows_kept_out_of_training(spark, sf_small):
     found = jobs.score_quality(spark, sf_small).join(spark.read.parquet(f"{sf_small}/labels.parquet"), "doc_id").where("held_out").collect()
     assert sum(r.predicted == r.quality for r in found) / len(found) >= 0.95
