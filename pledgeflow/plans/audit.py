@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgeflow.functions.terms import clean_rows
 from pledgeflow.operators import cleaning, profiling, quality
-from pledgeflow.plans.workspace import new_run_dir
-from pledgeflow.sources import sinks, tables
+from pledgeflow.plans.workspace import job_dir, new_run_dir
+from pledgeflow.sources import sinks, snapshots, tables
 
 
 @dataclass
@@ -57,10 +57,9 @@ def clean_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up the campaign table into a new snapshot folder and restore it."""
-    snap = sinks.snapshot_tables({"campaigns": tables.campaigns(spark, data_dir)},
-                                 new_run_dir(spark, "snapshot_campaigns"))
-    return sinks.restore_snapshot(spark, snap, "campaigns")
+    """Back up the campaign table and restore it. Later runs write only what changed since the last one."""
+    snapshot = snapshots.take_snapshot({"campaigns": tables.campaigns(spark, data_dir)}, job_dir(spark, "snapshot_campaigns"))
+    return snapshots.restore_table(spark, snapshot, "campaigns")
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

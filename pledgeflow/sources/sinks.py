@@ -1,4 +1,4 @@
-"""Writers: new tables, tables that keep constraints, versioned feeds and snapshots.
+"""Writers: new tables, tables that keep constraints, and versioned feeds.
 
 Plain Parquet folders cannot be updated in place, so every writer here creates a
 new folder and never writes to a path that is being read. A folder is complete
@@ -120,9 +120,10 @@ def read_table_or_path(spark: SparkSession, target: str, fmt: str = "parquet") -
     return spark.table(quoted_name(target)[1])
 
 
-def _version_name() -> str:
+def new_version(folder: str) -> str:
+    """The path of a new version in a folder; paths sort by time."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v-{stamp}-{uuid.uuid4().hex[:8]}"
+    return os.path.join(folder, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -131,8 +132,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def list_complete_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Version folders under ``folder`` whose write committed, oldest first."""
+def list_complete_versions(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """Version folders under ``folder`` whose write committed, so that they hold the marker, oldest first."""
     fs, jpath = _hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return []
@@ -140,8 +141,7 @@ def list_complete_versions(spark: SparkSession, folder: str) -> list[str]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v-"):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                 out.append(status.getPath().toString())
     return sorted(out)
 
@@ -151,7 +151,7 @@ def publish_version(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
 
     CSV versions carry a header row.
     """
-    path = os.path.join(folder, _version_name())
+    path = new_version(folder)
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
@@ -169,16 +169,3 @@ def read_latest_version(spark: SparkSession, folder: str, schema=None, fmt: str
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     return reader.load(versions[-1])
-
-
-def snapshot_tables(tables: dict[str, DataFrame], root: str) -> str:
-    """Write a restorable copy of each table into a new snapshot folder under ``root``."""
-    snap = os.path.join(root, f"snapshot-{_version_name()[2:]}")
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(os.path.join(snap, name))
-    return snap
-
-
-def restore_snapshot(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
-    """Read one table back from a snapshot folder."""
-    return spark.read.parquet(os.path.join(snapshot_dir, name))
