@@ -58,6 +58,16 @@ def test_percentiles_of_tiny_tied_and_large_groups(spark, monkeypatch, group_row
         assert got[key] == pytest.approx(wanted), key
 
 
+@pytest.mark.parametrize("n", [1, 9, 10, 11, 12, 20, 25])
+def test_top_tenth_is_rounded_up_and_cuts_through_ties(spark, n):
+    pledges = [float(p // 3 * 100) for p in range(n)]
+    rows = campaigns(spark, *({"pledged": p} for p in pledges), {"pledged": 0.0, "category": None, "launched": dt.datetime(2014, 5, 5)})
+    got = {r.category: r for r in funding.market_trends(rows).collect()}
+    top = sum(sorted(pledges)[-(-(-n // 10)):])
+    assert got["art"].n == n and got["art"].growth is None and got["art"].top_tenth_share == (pytest.approx(top / sum(pledges)) if sum(pledges) else None)
+    assert (got[None].pledged_total, got[None].market_share, got[None].top_tenth_share) == (0.0, None, None)
+
+
 def test_goal_levels_follow_the_quintiles_of_the_group(spark):
     rows = working(spark, *({"goal": g} for g in (1000.0, 2000.0, 3000.0, 4000.0, 5000.0, 6000.0)), {"goal": None}, {"subcategory": "Ink", "goal": 500.0})
     got = values(funding.goal_levels(rows).orderBy("subcategory", "goal"), "subcategory", "goal", "median_goal", "median_goal_year_category", "goal_level")
