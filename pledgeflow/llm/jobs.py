@@ -111,10 +111,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate secret in the documents with the verdict of a forest that learns from how they are written."""
+    """Every candidate secret in the documents with the verdict of a forest that learns from values assigned to credentials."""
     docs = read_table(spark, data_dir, "documents")
-    found = stored(secret_scan.features(secret_scan.candidates(docs), secret_scan.dictionary(docs)), "secret_scan")
-    return secret_scan.judge(found, secret_scan.train(found.withColumn("secret", secret_scan.labels())))
+    candidates = stored(secret_scan.candidates(docs), "secret_scan")
+    found = stored(secret_scan.features(candidates, secret_scan.dictionary(docs)), "secret_scan")
+    return secret_scan.judge(found, secret_scan.train(secret_scan.without_doubtful_labels(found.withColumn("secret", secret_scan.labels()))))
 
 
 def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:

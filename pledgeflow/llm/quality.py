@@ -26,8 +26,8 @@ _VECTORS = 1 << 14
 _NEIGHBOURS = 2
 _PIECE = 1 << 16
 _CACHED_WORDS = 400_000
-#: The table of context sums travels in this many parts of 8 KB, which ``_ADDERS`` tasks add up.
-_PARTS, _ADDERS = 1024, 32
+#: The table of context sums travels in this many parts of 8 KB. As many tasks add them up as the session has shuffle partitions.
+_PARTS = 1024
 #: Letters and digits, or other signs in a row.
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 
@@ -163,7 +163,7 @@ def _context_table(docs: DataFrame) -> np.ndarray:
         yield from rows(sums)
 
     total = np.zeros((_PARTS, _VECTORS // _PARTS * _DIMENSIONS))
-    for row in docs.select("text").mapInArrow(contexts, part_type).repartition(_ADDERS, "part").mapInArrow(added, part_type).collect():
+    for row in docs.select("text").mapInArrow(contexts, part_type).repartition("part").mapInArrow(added, part_type).collect():
         total[row.part] += np.frombuffer(row.sums, np.float64)
     return total.reshape(index.shape)
 

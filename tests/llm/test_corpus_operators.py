@@ -316,3 +316,27 @@ def test_empty_tables_give_no_rows(spark, docs):
     assert sharding.shard_documents(none, 4).count() == 0
     assert token_files.read_token_report(token_files.write_token_files(none, jobs.tokenizer_file(), 2)).count() == 0
     assert neighbours.nearest(*[spark.createDataFrame([], "vec_id bigint, embedding array<float>")] * 2).count() == 0
+
+
+def test_secret_verdicts_beat_the_way_of_writing(spark, tmp_path):
+    """Judged by hand: tokens in plain prose are secrets, and placeholders in quotes are none."""
+    # Made-up tokens, file names and placeholders.
+    draw = np.random.default_rng(12)
+    word = lambda: str(draw.choice(["release", "notes", "summer", "report", "final", "garden", "winter", "letter"]))
+    token = lambda: draw.bytes(int(draw.integers(12, 24))).hex()
+    usual = [f'{word()} and {word()} {draw.choice(["token", "api_key", "client_secret"])} = "{token()}" the {word()} {word()}' for _ in range(150)]
+    usual += [f"{word()} see {word()}-{word()}-{word()}-{draw.integers(1, 200)} for the {word()}" for _ in range(150)]
+    usual += [f"{word()} " * 30 for _ in range(50)]
+    secrets = [token() for _ in range(25)]
+    placeholders = [f"{word()}-{word()}-{word()}-{n}" for n in range(100, 125)]
+    texts = usual + [f"{word()} {word()} with {s} and the {word()}" for s in secrets] + [f'password = "{p}"' for p in placeholders]
+    spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    verdicts = {r.candidate_sha256: r.secret for r in jobs.scan_secrets(spark, str(tmp_path)).collect()}
+    found = sum(verdicts[_sha(s)] for s in secrets)
+    wrong = sum(verdicts[_sha(p)] for p in placeholders)
+    assert found >= 0.9 * len(secrets) and wrong <= 0.1 * len(placeholders)
+
+
+def test_secret_scan_of_an_empty_table_finds_nothing(spark, docs, tmp_path):
+    docs.select("doc_id", "text", "lang", "source").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.scan_secrets(spark, str(tmp_path)).count() == 0
