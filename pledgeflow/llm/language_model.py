@@ -7,8 +7,8 @@ one of 256 symbols with words of the same ending, and within it a word's probabi
 its count. All words are counted, however rare, by a Spark aggregate.
 
 The states are trained by the Baum-Welch algorithm: every task computes the expected counts of its
-documents, Spark adds them up by symbol, and the next pass starts from the sums. Early passes read a
-fixed share of the documents, the last one all of them.
+documents, Spark adds them up by symbol, and the next pass starts from the sums. The first pass starts
+from the frequent words that occur together. That start and every pass read all training documents.
 
 Missing and empty texts consist of the end mark. Rows may repeat; each is scored. Without training texts
 every word is unknown.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -28,13 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pledgeflow.llm.common import raw_texts, stored, unit_hash
+from pledgeflow.llm.common import raw_texts, stored
 
 #: Words with at least this share of all tokens get a symbol, and with it probabilities, of their own.
 COMMON_SHARE = 2.0**-18
 STATES = 16
-#: Share of the training documents that each pass of the Baum-Welch algorithm reads.
-PASSES = (1 / 16,) * 6 + (1 / 4,) * 2 + (1.0,)
+#: Passes of the Baum-Welch algorithm over the training documents.
+PASSES = 9
+#: The most frequent symbols, from whose common occurrence the states start.
+_FREQUENT = 256
 _ENDINGS = 256
 #: The end mark; no word is empty.
 _END = b""
@@ -45,6 +47,8 @@ _SIDE_BY_SIDE = 256
 _TOKENS_HELD = 1 << 17
 #: Texts that are encoded before their symbols are handed on.
 _TEXTS_HELD = 1000
+#: Rows of a matrix that are added up together.
+_ROWS_TOGETHER = 64
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -208,47 +212,70 @@ class _Recursion:
         return np.vstack([seen, moves, states[: start[1]].sum(axis=0)])
 
 
+def _add_up(encoded: DataFrame, count: Callable[[np.ndarray, list[np.ndarray]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """Sum of the matrices that ``count`` makes of the lengths and symbols of all texts, a few side by side."""
+    columns = "at int, sums binary"
+
+    def blocks(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        packed = [block.astype(np.float32).tobytes() for block in sums.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["at", "sums"])
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape)
+        for _, _, lengths, texts in _side_by_side(batches):
+            counts += count(lengths, texts)
+        yield blocks({at: counts[at : at + _ROWS_TOGETHER] for at in range(0, len(counts), _ROWS_TOGETHER)})
+
+    def of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, packed in zip(batch.column("at").to_pylist(), batch.column("sums").to_pylist()):
+                sums[at] = sums.get(at, 0.0) + np.frombuffer(packed, np.float32).astype(float)
+        yield blocks(sums)
+
+    total = np.zeros(shape)
+    for block in encoded.select("symbols").mapInArrow(of_task, columns).repartition("at").mapInArrow(of_all, columns).collect():
+        total[block["at"] : block["at"] + _ROWS_TOGETHER] = np.frombuffer(block.sums, np.float32).reshape(-1, shape[1])
+    return total
+
+
 def _one_pass(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     """Expected counts of all given texts under the model."""
     size, states = model.emit.shape
     light = HiddenMarkovModel(*(x.astype(np.float32) for x in (model.first, model.move, model.emit)))
-    names = [f"s{k}" for k in range(states)]
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((size + states + 1, states))
-        for _, _, lengths, texts in _side_by_side(batches):
-            counts += _Recursion(light, lengths, texts).expected_counts()
-        used = np.flatnonzero(counts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(c, pa.float32()) for c in counts[used].T)], ["at", *names])
-
-    parts = encoded.select("symbols").mapInArrow(expect, f"at int, {', '.join(f'{n} float' for n in names)}")
-    sums = parts.groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
-    counts = np.zeros((size + states + 1, states))
-    counts[sums["at"].to_numpy(int)] = sums[names]
-    return counts
+    return _add_up(encoded, lambda lengths, texts: _Recursion(light, lengths, texts).expected_counts(), (size + states + 1, states))
 
 
 def _first_counts(encoded: DataFrame, usual: np.ndarray, states: int) -> np.ndarray:
-    """Start each state from one text, chosen by hash to be unlike those before it; states tend to stay."""
-    few = encoded.where(unit_hash("row", seed=7) * encoded.count() < 4 * states).orderBy("row").select("symbols").toPandas()["symbols"]
-    shares = np.array([np.bincount(s, minlength=len(usual)) / len(s) for s in few], np.float32).reshape(-1, len(usual))
+    """Start each state from the company of one frequent word, chosen to be unlike those before it; states tend to stay."""
+    frequent = np.argsort(-usual, kind="stable")[:_FREQUENT]
+    size = len(frequent)
+    place = np.full(len(usual), size)
+    place[frequent] = np.arange(size)
+
+    def together(_: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+        shares = np.array([np.bincount(place[s], minlength=size + 1)[:size] / len(s) for s in texts])
+        return shares.T @ shares
+
+    company = _add_up(encoded, together, (size, size))
+    company = company[company.any(axis=1)]
+    shares = company / company.sum(axis=1, keepdims=True)
     roots = np.sqrt(shares)
     picked, nearest = [], np.zeros(len(shares))
     while len(picked) < min(states, len(shares)):
         picked.append(int(np.argmin(nearest)))
         nearest = np.maximum(nearest, roots @ roots[picked[-1]])
-    seen = np.full((states, len(usual)), usual) * 200
-    seen[: len(picked)] += 200 * shares[picked]
-    return np.vstack([seen.T, np.eye(states) * 80 * states, np.ones(states)])
+    seen = np.tile(usual, (states, 1))
+    seen[: len(picked), frequent] = shares[picked] * usual[frequent].sum()
+    return np.vstack([1000 * seen.T, np.eye(states) * 80 * states, np.ones(states)])
 
 
-def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, passes: tuple[float, ...] = PASSES) -> HiddenMarkovModel:
-    """Fit the states to encoded texts. ``passes`` is the share of the texts that each pass reads."""
+def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, passes: int = PASSES) -> HiddenMarkovModel:
+    """Fit the states to encoded texts. Every pass reads all of them."""
     usual = (vocab.counts + 1) / (vocab.counts + 1).sum()
     model = HiddenMarkovModel.from_counts(_first_counts(encoded, usual, states), usual)
-    for n, share in enumerate(passes):
-        part = encoded if share == 1 else encoded.where(unit_hash("row", seed=100 + n) < share)
-        model = HiddenMarkovModel.from_counts(_one_pass(part, model), usual)
+    for _ in range(passes):
+        model = HiddenMarkovModel.from_counts(_one_pass(encoded, model), usual)
     return model
 
 

@@ -115,6 +115,16 @@ def test_states_learn_which_words_go_together(spark):
     assert len(gain) == 120 and min(gain) > 0.8 * np.log10(2)
 
 
+def test_states_are_trained_on_all_texts_whatever_their_order(spark, monkeypatch):
+    """Made-up texts of five languages: every pass must read them all, so their order cannot matter."""
+    texts = [(i, _prose(i, 40, 1000 * (i % 5)), None) for i in range(300)]
+    read, one_pass = [], language_model._one_pass
+    monkeypatch.setattr(language_model, "_one_pass", lambda encoded, model: read.append(encoded.count()) or one_pass(encoded, model))
+    one, other = ({r.doc_id: r.score for r in _score(spark.createDataFrame(rows, DOCS))} for rows in (texts, texts[::-1]))
+    assert read == [240] * len(read) and len(read) > 2
+    assert one == pytest.approx(other, rel=1e-3)
+
+
 def test_without_training_texts_every_word_is_unknown(docs):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
     got = _score(docs, "cast(null as boolean)")
