@@ -34,32 +34,61 @@ BATCH_SEQUENCES = 64
 _CACHED_WORDS = 700_000
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Token ids of each word as little-endian bytes, kept once encoded while there is room.
 
-    Right for tokenizers that never join characters across a space or line feed and that fold
-    case, such as lower-case BPE with word ends.
+    Right for tokenizers that never join characters across a space or line feed, nor letters with
+    the mark after them, and that fold case, such as lower-case BPE with word ends.
     """
 
-    _TAIL = re.compile(r"[A-Za-z]+[.,;:!?]", re.ASCII)
+    #: Latin letters whose lower case is one letter, and perhaps a mark.
+    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 
     def __init__(self, tokenizer, dtype: np.dtype):
-        super().__init__()
         self.tokenizer, self.dtype = tokenizer, dtype
-
-    def __missing__(self, word: str) -> bytes:
-        if self._TAIL.fullmatch(word):
-            found = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and (lower := word.lower()) != word and "<" not in word:
-            found = self[lower]
-        else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(self) < _CACHED_WORDS:
-            self[word] = found
+        self.known: dict[str, bytes] = {}
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # tokens that end a word
+        self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.marks = {mark: self._whole(mark) for mark in ("", *".,;:!?")}
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _stems(self, stems: list[str]) -> list[bytes]:
+        """Ids of words of letters, which the tokenizer gets as one text because each call has its cost."""
+        if not stems:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        if len(ends) != len(stems):
+            return [self._whole(stem) for stem in stems]
+        packed, ends = ids.tobytes(), (ends * self.dtype.itemsize).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words that are not kept yet, and of those that they are made from."""
+        found, plain = {}, []
+        for word in words:
+            if match := self._PLAIN.fullmatch(word):
+                plain.append((word, match[1].lower(), match[2]))
+            else:
+                found[word] = self._whole(word)
+        stems = list({stem for _, stem, _ in plain}.difference(self.known))
+        found.update(zip(stems, self._stems(stems)))
+        for word, stem, mark in plain:
+            found[word] = (found[stem] if stem in found else self.known[stem]) + self.marks[mark]
         return found
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        words = text.replace("\n", " ").split(" ")
+        found = self._learn(new) if (new := set(words).difference(self.known)) else {}
+        self.known.update(found)
+        ids = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > _CACHED_WORDS:
+            for word in found:
+                del self.known[word]
+        return ids
 
 
 class SequenceWriter:

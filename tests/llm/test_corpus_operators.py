@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pledgeflow.llm import (
     decontamination,
@@ -128,6 +129,40 @@ def test_token_files_read_back_what_the_tokenizer_gives(docs, corpus):
     assert table.column("ids").type.list_size == 64 and table.column("mask").type.list_size == 64
 
 
+class _CountingTokenizer:
+    """Counts the texts that a tokenizer is asked to encode."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.asked = tokenizer, 0
+
+    def encode(self, text, **options):
+        self.asked += 1
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch_fast(self, texts, **options):
+        self.asked += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+
+@pytest.mark.parametrize("room", [0, 50, 10_000])
+def test_new_words_of_a_text_are_encoded_together(monkeypatch, room):
+    """Made-up words with marks, capitals and accents, with and without room to keep them."""
+    monkeypatch.setattr(token_files, "_CACHED_WORDS", room)
+    tokenizer = _CountingTokenizer(Tokenizer.from_file(jobs.tokenizer_file()))
+    encoder = token_files.WordEncoder(tokenizer, np.dtype("<u2"))
+    draw = np.random.default_rng(8)
+    words = ["".join(draw.choice(list("abcdeéüßÀstn"), 9)) for _ in range(400)]
+    text = " ".join(w.title() + "., \n"[i % 4] for i, w in enumerate(words)) + " it's İx ΑΣ. e\u0301a a%% <|endoftext|> 12, ."
+    for whole in (text, text.lower(), text.upper(), "", " "):
+        before = tokenizer.asked
+        assert np.frombuffer(encoder.encode(whole), "<u2").tolist() == tokenizer.tokenizer.encode(whole, add_special_tokens=False).ids
+        assert tokenizer.asked - before < 20
+    assert len(encoder.known) <= room
+
+
 def test_more_shards_take_documents_only_into_the_new_one(spark):
     ids = spark.range(5000).select("id", sharding.jump_shard("id", 40).alias("a"), sharding.jump_shard("id", 41).alias("b")).collect()
     assert {r.b for r in ids if r.a != r.b} == {40}
