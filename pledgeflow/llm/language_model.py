@@ -43,12 +43,14 @@ _END = b""
 #: Distinct words that a task counts before it hands them on.
 _WORDS_HELD = 200_000
 #: Documents that go through the recursion side by side, and the most tokens they may have together.
-_SIDE_BY_SIDE = 256
-_TOKENS_HELD = 1 << 17
+_SIDE_BY_SIDE = 1024
+_TOKENS_HELD = 1 << 18
 #: Texts that are encoded before their symbols are handed on.
 _TEXTS_HELD = 1000
 #: Rows of a matrix that are added up together.
 _ROWS_TOGETHER = 64
+#: Tokens whose states are turned from rows into columns together, few enough for the processor's cache.
+_ROWS_TURNED = 2048
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -109,13 +111,19 @@ def vocabulary(words: DataFrame) -> Vocabulary:
     return Vocabulary(total, distinct, Symbols(zip(map(bytes, known["word"]), range(len(known)))), counts, sizes)
 
 
+def _packed(symbols: int) -> np.dtype:
+    """Smallest type for the numbers of so many symbols. Spark handles packed texts faster than arrays."""
+    return np.dtype("<u2" if symbols <= 1 << 16 else "<u4")
+
+
 def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Each text as symbols, and the words whose count is still to be looked up, beside the other columns of the table."""
     symbols, n_common = vocab.symbols, len(vocab.symbols)
     log_count = np.log10(vocab.counts + 1)
     log_count[n_common:] = 0
+    packed = _packed(len(vocab.counts))
     kept = [c for c in docs.columns if c != "text"]
-    added = "symbols array<int>, n_common bigint, log_counts double, rare array<struct<word: binary, n: bigint>>"
+    added = "symbols binary, n_common bigint, log_counts double, rare array<struct<word: binary, n: bigint>>"
     schema = T.StructType([docs.schema[c] for c in kept] + T.StructType.fromDDL(added).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,15 +131,13 @@ def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
             encoded, common, logs, rare = [], [], [], []
             for text in raw_texts(batch):
                 ids, unusual = symbols.encode(tokens(text))
-                encoded.append(ids)
+                encoded.append(ids.astype(packed).tobytes())
                 common.append(len(ids) - len(unusual))
                 logs.append(log_count[ids].sum())
                 rare.append(Counter(unusual))
-            ends = pa.array(np.cumsum([0, *map(len, encoded)]), pa.int32())
             rare_ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
             pairs = pa.StructArray.from_arrays([pa.array([w for r in rare for w in r], pa.binary()), pa.array([n for r in rare for n in r.values()], pa.int64())], ["word", "n"])
-            values = pa.array(np.concatenate(encoded) if encoded else [], pa.int32())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.ListArray.from_arrays(ends, values), pa.array(common, pa.int64()),
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(encoded, pa.binary()), pa.array(common, pa.int64()),
                                               pa.array(logs, pa.float64()), pa.ListArray.from_arrays(rare_ends, pairs)], schema.names)
 
     return docs.mapInArrow(run, schema)
@@ -154,17 +160,16 @@ class HiddenMarkovModel:
         return cls((first + 1) / (first + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), emit)
 
 
-def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[np.ndarray]]]:
+def _side_by_side(batches: Iterator[pa.RecordBatch], packed: np.dtype) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[np.ndarray]]]:
     """Texts of similar length together: (batch, their places in it, their lengths, their symbols)."""
     for batch in batches:
-        column = batch.column("symbols")
-        values, ends = column.values.to_numpy(), column.offsets.to_numpy()
-        lengths = np.diff(ends)
+        texts = [np.frombuffer(text.as_buffer(), packed) for text in batch.column("symbols")]
+        lengths = np.array([len(text) for text in texts], np.int64)
         order = np.argsort(-lengths, kind="stable")
         at = 0
         while at < len(order):
             some = order[at : at + max(1, min(_SIDE_BY_SIDE, _TOKENS_HELD // lengths[order[at]]))]
-            yield batch, some, lengths[some], [values[ends[i] : ends[i + 1]] for i in some]
+            yield batch, some, lengths[some], [texts[i] for i in some]
             at += len(some)
 
 
@@ -172,65 +177,75 @@ class _Recursion:
     """Scaled forward and backward recursion over several texts at a time, longest first.
 
     Arrays hold the first tokens of all texts, then the second tokens, and so on, so that each step
-    is one product of small matrices.
+    is one product of small matrices. Emissions are relative to the state that favours the symbol most.
+    They then shrink the sums so little that every second step can go without scaling.
     """
 
     def __init__(self, model: HiddenMarkovModel, lengths: np.ndarray, texts: list[np.ndarray]):
         self.model = model
         running = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # texts with a token at each place
         self.start = np.concatenate([[0], np.cumsum(running)])
-        self.text = np.arange(self.start[-1]) - np.repeat(self.start[:-1], running)
-        self.symbol = np.empty(self.start[-1], np.int32)
+        self.symbol = np.empty(self.start[-1], np.intp)
         for n, symbols in enumerate(texts):
             self.symbol[self.start[: len(symbols)] + n] = symbols
-        self.emitted = model.emit.take(self.symbol, axis=0)
+        self.top = model.emit.max(axis=1)
+        self.emitted = (model.emit / self.top[:, None]).take(self.symbol, axis=0)
         self.forward = np.empty_like(self.emitted)
-        self.scale = np.empty(len(self.symbol), self.emitted.dtype)
-        now, ones = model.first * self.emitted[: running[0]], np.ones_like(model.first)
-        for step, (a, b) in enumerate(zip(self.start, self.start[1:])):
-            if step:
-                now = (now[: b - a] @ model.move) * self.emitted[a:b]
-            total = np.matmul(now, ones, out=self.scale[a:b])
-            now = np.divide(now, total[:, None], out=self.forward[a:b])
+        self.scale = np.ones(len(self.symbol), self.emitted.dtype)
+        ones, bounds = np.ones_like(model.first), self.start.tolist()
+        now = np.multiply(model.first, self.emitted[: bounds[1]], out=self.forward[: bounds[1]])
+        for step, (a, b) in enumerate(zip(bounds[1:], bounds[2:])):
+            now = np.multiply(np.dot(now[: b - a], model.move), self.emitted[a:b], out=self.forward[a:b])
+            if step % 2:
+                now /= np.dot(now, ones, out=self.scale[a:b])[:, None]
+        self.last = self.start[lengths - 1] + np.arange(len(lengths))
+        self.left = self.forward[self.last] @ ones  # what the scales leave of each text's probability
 
     def log_likelihoods(self) -> np.ndarray:
         """log10 probability of each text's symbols."""
-        return np.bincount(self.text, np.log10(self.scale))
+        text = np.arange(self.start[-1]) - np.repeat(self.start[:-1], np.diff(self.start))
+        return np.bincount(text, np.log10(self.scale) + np.log10(self.top)[self.symbol]) + np.log10(self.left)
 
     def expected_counts(self) -> np.ndarray:
         """Expected counts as ``HiddenMarkovModel.from_counts`` takes them."""
         start, model = self.start, self.model
-        backward = np.ones_like(self.emitted)
-        ahead = self.emitted / self.scale[:, None]
-        for a, b, c in zip(start[-3::-1], start[-2::-1], start[:0:-1]):
-            ahead[b:c] *= backward[b:c]
-            backward[a : a + c - b] = ahead[b:c] @ model.move.T
-        before = np.arange(start[1], len(self.symbol)) - np.repeat(np.diff(start)[:-1], np.diff(start)[1:])
-        moves = model.move * (self.forward.take(before, axis=0).T @ ahead[start[1] :])
-        states = np.multiply(self.forward, backward, out=backward)
-        seen = np.stack([np.bincount(self.symbol, s, len(model.emit)) for s in states.T], axis=1)
-        return np.vstack([seen, moves, states[: start[1]].sum(axis=0)])
-
-
-def _add_up(encoded: DataFrame, count: Callable[[np.ndarray, list[np.ndarray]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+        backward, moves = np.empty_like(self.emitted), np.zeros_like(model.move, dtype=float)
+        backward[self.last] = 1 / self.left[:, None]
+        bounds, back = start.tolist(), np.ascontiguousarray(model.move.T)
+        for step in range(len(bounds) - 3, -1, -1):
+            a, b, c = bounds[step : step + 3]
+            now = self.emitted[b:c] * backward[b:c]
+            if step % 2:
+                now /= self.scale[b:c, None]
+            moves += np.dot(self.forward[a : a + c - b].T, now)
+            np.dot(now, back, out=backward[a : a + c - b])
+        states = np.empty((len(back), len(self.symbol)), backward.dtype)
+        for at in range(0, len(self.symbol), _ROWS_TURNED):
+            some = slice(at, at + _ROWS_TURNED)
+            np.multiply(self.forward[some].T, backward[some].T, out=states[:, some])
+        seen = np.stack([np.bincount(self.symbol, s, len(model.emit)) for s in states], axis=1)
+        return np.vstack([seen, model.move * moves, states[:, : start[1]].sum(axis=1)])
+
+
+def _add_up(encoded: DataFrame, packed: np.dtype, count: Callable[[np.ndarray, list[np.ndarray]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """Sum of the matrices that ``count`` makes of the lengths and symbols of all texts, a few side by side."""
     columns = "at int, sums binary"
 
     def blocks(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
-        packed = [block.astype(np.float32).tobytes() for block in sums.values()]
-        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["at", "sums"])
+        values = [block.astype(np.float32).tobytes() for block in sums.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(values, pa.binary())], ["at", "sums"])
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
-        for _, _, lengths, texts in _side_by_side(batches):
+        for _, _, lengths, texts in _side_by_side(batches, packed):
             counts += count(lengths, texts)
         yield blocks({at: counts[at : at + _ROWS_TOGETHER] for at in range(0, len(counts), _ROWS_TOGETHER)})
 
     def of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for at, packed in zip(batch.column("at").to_pylist(), batch.column("sums").to_pylist()):
-                sums[at] = sums.get(at, 0.0) + np.frombuffer(packed, np.float32).astype(float)
+            for at, values in zip(batch.column("at").to_pylist(), batch.column("sums").to_pylist()):
+                sums[at] = sums.get(at, 0.0) + np.frombuffer(values, np.float32).astype(float)
         yield blocks(sums)
 
     total = np.zeros(shape)
@@ -243,7 +258,7 @@ def _one_pass(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     """Expected counts of all given texts under the model."""
     size, states = model.emit.shape
     light = HiddenMarkovModel(*(x.astype(np.float32) for x in (model.first, model.move, model.emit)))
-    return _add_up(encoded, lambda lengths, texts: _Recursion(light, lengths, texts).expected_counts(), (size + states + 1, states))
+    return _add_up(encoded, _packed(size), lambda lengths, texts: _Recursion(light, lengths, texts).expected_counts(), (size + states + 1, states))
 
 
 def _first_counts(encoded: DataFrame, usual: np.ndarray, states: int) -> np.ndarray:
@@ -257,7 +272,7 @@ def _first_counts(encoded: DataFrame, usual: np.ndarray, states: int) -> np.ndar
         shares = np.array([np.bincount(place[s], minlength=size + 1)[:size] / len(s) for s in texts])
         return shares.T @ shares
 
-    company = _add_up(encoded, together, (size, size))
+    company = _add_up(encoded, _packed(len(usual)), together, (size, size))
     company = company[company.any(axis=1)]
     shares = company / company.sum(axis=1, keepdims=True)
     roots = np.sqrt(shares)
@@ -283,10 +298,11 @@ def _likelihoods(encoded: DataFrame, model: HiddenMarkovModel, vocab: Vocabulary
     """Each row's log10 probability without the counts of its rare words."""
     within = np.log10(vocab.counts + vocab.sizes + 1)
     within[: len(vocab.symbols)] = 0
+    packed = _packed(len(vocab.counts))
     kept = [c for c in encoded.columns if c not in ("symbols", "rare")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, some, lengths, texts in _side_by_side(batches):
+        for batch, some, lengths, texts in _side_by_side(batches, packed):
             found = _Recursion(model, lengths, texts).log_likelihoods() - [within[s].sum() for s in texts]
             rest = [batch.column(c).take(pa.array(some)) for c in kept]
             yield pa.RecordBatch.from_arrays([*rest, pa.array(lengths, pa.int64()), pa.array(found, pa.float64())], schema.names)

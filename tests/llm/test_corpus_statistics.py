@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import permutations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,21 @@ def test_likelihood_sums_over_all_paths_of_states():
     assert np.allclose(steps.expected_counts(), counts)
 
 
+def test_a_thousand_short_texts_go_side_by_side_and_keep_their_counts():
+    """Made-up texts whose every token is a billion times likelier in the other state."""
+    texts = [np.arange(n % 50 + 1) % 2 for n in range(1000)]
+    column = pa.array([t.astype("<u2").tobytes() for t in texts], pa.binary())
+    groups = list(language_model._side_by_side([pa.RecordBatch.from_arrays([column], ["symbols"])], np.dtype("<u2")))
+    assert len(groups) == 1 and sorted(groups[0][1]) == list(range(1000))
+    _, order, lengths, ordered = groups[0]
+    assert all((texts[i] == t).all() for i, t in zip(order, ordered))
+    far = np.array([[1 - 1e-9, 1e-9], [1e-9, 1 - 1e-9]])
+    single, double = (language_model._Recursion(language_model.HiddenMarkovModel(*(x.astype(kind) for x in (np.array([0.5, 0.5]), far, far))), lengths, ordered)
+                      for kind in (np.float32, np.float64))
+    assert np.allclose(single.expected_counts(), double.expected_counts(), rtol=1e-3)
+    assert np.isclose(double.expected_counts()[:2].sum(), lengths.sum()) and np.allclose(single.log_likelihoods(), double.log_likelihoods(), rtol=1e-4)
+
+
 def _score(docs, training="doc_id % 5 != 0"):
     return language_model.score_texts(docs, F.expr(training)).collect()
 
