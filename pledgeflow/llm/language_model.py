@@ -17,98 +17,98 @@ every word is unknown.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pledgeflow.llm.common import raw_texts, stored
+from pledgeflow.llm.common import stored
 
 #: Words with at least this share of all tokens get a symbol, and with it probabilities, of their own.
 COMMON_SHARE = 2.0**-18
+#: The counts of words with at least this share are known to every task. Those of rarer words are joined.
+LISTED_SHARE = 2.0**-21
 STATES = 16
 #: Passes of the Baum-Welch algorithm over the training documents.
 PASSES = 9
 #: The most frequent symbols, from whose common occurrence the states start.
 _FREQUENT = 256
 _ENDINGS = 256
-#: The end mark; no word is empty.
-_END = b""
-#: Distinct words that a task counts before it hands them on.
-_WORDS_HELD = 200_000
 #: Documents that go through the recursion side by side, and the most tokens they may have together.
-_SIDE_BY_SIDE = 1024
-_TOKENS_HELD = 1 << 18
-#: Texts that are encoded before their symbols are handed on.
-_TEXTS_HELD = 1000
+_SIDE_BY_SIDE = 2048
+_TOKENS_HELD = 1 << 19
+#: Bytes of text whose words are counted together, and whose words are encoded together.
+_BYTES_COUNTED = 1 << 24
+_BYTES_ENCODED = 1 << 23
 #: Rows of a matrix that are added up together.
 _ROWS_TOGETHER = 64
 #: Tokens whose states are turned from rows into columns together, few enough for the processor's cache.
 _ROWS_TURNED = 2048
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words between ASCII blanks, A-Z in lower case, and the end mark."""
-    return [*text.lower().split(), _END]
+def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about so many bytes, or single rows, so that long texts do not fill the memory together."""
+    rows = max(1, len(batch) * size // max(1, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
+def tokens(batch: pa.RecordBatch) -> pa.ListArray:
+    """Each text's words between ASCII blanks, A-Z in lower case, and the end mark: the empty word."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))
+    # A blank at the end leaves one empty word behind it; an empty text is one already.
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " ")))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): how often each token occurs in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-        for batch in batches:
-            for text in raw_texts(batch):
-                held.update(tokens(text))
-                if len(held) > _WORDS_HELD:
-                    yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
-                    held.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
+        for batch in (piece for whole in batches for piece in _pieces(whole, _BYTES_COUNTED)):
+            words, n = tokens(batch).flatten().value_counts().flatten()
+            yield pa.RecordBatch.from_arrays([words.cast(pa.binary()), n], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Symbols(dict):
-    """Number of each common word; any other word has the number of its ending."""
-
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-        """The words' numbers, and those of the words that are not common."""
-        numbers = np.fromiter(map(self.get, words, repeat(-1)), np.int32, len(words))
-        places = np.flatnonzero(numbers < 0)
-        rare = [words[i] for i in places.tolist()]
-        numbers[places] = [len(self) + zlib.crc32(word[-2:]) % _ENDINGS for word in rare]
-        return numbers, rare
+def _endings(words: pa.Array) -> np.ndarray:
+    """The group of each word, by its last two bytes."""
+    ends = pc.binary_slice(words, -2).dictionary_encode()
+    groups = np.array([zlib.crc32(end) % _ENDINGS for end in ends.dictionary.to_pylist()], np.int64)
+    return groups[ends.indices.to_numpy()]
 
 
 @dataclass
 class Vocabulary:
-    """What is known of all words: totals, the common words and the size of each ending's group."""
+    """What is known of all words: totals, the listed words and the size of each ending's group."""
 
     total: int
     distinct: int
-    symbols: Symbols
+    listed: pa.Array  # first the common words, in the order of their symbols
+    listed_counts: np.ndarray
+    n_common: int
     counts: np.ndarray  # occurrences by symbol
     sizes: np.ndarray  # distinct words by symbol
 
 
 def vocabulary(words: DataFrame) -> Vocabulary:
-    """Collects the common words, whose number is bounded, and sums over the rest."""
+    """Collects the listed words, whose number is bounded, and sums over all that are not common."""
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = F.col("n") >= total * COMMON_SHARE
-    known = words.where(common).toPandas().sort_values("word")
+    listed = words.where(F.col("n") >= total * LISTED_SHARE).withColumn("rare", ~common).toPandas().sort_values(["rare", "word"])
+    n_common = int((~listed["rare"].astype(bool)).sum())
     ending = F.crc32(F.expr("substring(word, -2, 2)")) % _ENDINGS
     rest = words.where(~common).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("size")).collect()
-    counts, sizes = np.zeros((2, len(known) + _ENDINGS))
-    counts[: len(known)], sizes[: len(known)] = known["n"], 1
+    counts, sizes = np.zeros((2, n_common + _ENDINGS))
+    counts[:n_common], sizes[:n_common] = listed["n"][:n_common], 1
     for group in rest:
-        counts[len(known) + group.ending], sizes[len(known) + group.ending] = group.n, group["size"]
-    return Vocabulary(total, distinct, Symbols(zip(map(bytes, known["word"]), range(len(known)))), counts, sizes)
+        counts[n_common + group.ending], sizes[n_common + group.ending] = group.n, group["size"]
+    return Vocabulary(total, distinct, pa.array(map(bytes, listed["word"]), pa.binary()), listed["n"].to_numpy(float), n_common, counts, sizes)
 
 
 def _packed(symbols: int) -> np.dtype:
@@ -118,27 +118,37 @@ def _packed(symbols: int) -> np.dtype:
 
 def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Each text as symbols, and the words whose count is still to be looked up, beside the other columns of the table."""
-    symbols, n_common = vocab.symbols, len(vocab.symbols)
-    log_count = np.log10(vocab.counts + 1)
-    log_count[n_common:] = 0
+    n_common, n_listed = vocab.n_common, len(vocab.listed)
+    # By place in the list; the last value stands for words that are not in it.
+    symbol = np.concatenate([np.arange(n_common), n_common + _endings(vocab.listed[n_common:]), [0]])
+    log_count = np.append(np.log10(vocab.listed_counts + 1), 0)
+    log_in_group = np.where(np.arange(n_listed + 1) < n_common, 0, log_count)
     packed = _packed(len(vocab.counts))
     kept = [c for c in docs.columns if c != "text"]
-    added = "symbols binary, n_common bigint, log_counts double, rare array<struct<word: binary, n: bigint>>"
+    added = "symbols binary, n_listed bigint, log_counts double, log_in_groups double, rare array<struct<word: binary, n: bigint>>"
     schema = T.StructType([docs.schema[c] for c in kept] + T.StructType.fromDDL(added).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, _TEXTS_HELD) for whole in batches for at in range(0, len(whole), _TEXTS_HELD)):
-            encoded, common, logs, rare = [], [], [], []
-            for text in raw_texts(batch):
-                ids, unusual = symbols.encode(tokens(text))
-                encoded.append(ids.astype(packed).tobytes())
-                common.append(len(ids) - len(unusual))
-                logs.append(log_count[ids].sum())
-                rare.append(Counter(unusual))
-            rare_ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-            pairs = pa.StructArray.from_arrays([pa.array([w for r in rare for w in r], pa.binary()), pa.array([n for r in rare for n in r.values()], pa.int64())], ["word", "n"])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(encoded, pa.binary()), pa.array(common, pa.int64()),
-                                              pa.array(logs, pa.float64()), pa.ListArray.from_arrays(rare_ends, pairs)], schema.names)
+        for batch in (piece for whole in batches for piece in _pieces(whole, _BYTES_ENCODED)):
+            split = tokens(batch)
+            words, lengths = split.flatten().cast(pa.binary()), split.value_lengths().to_numpy()
+            text = np.repeat(np.arange(len(batch)), lengths)
+            place = pc.fill_null(pc.index_in(words, value_set=vocab.listed), n_listed).to_numpy()
+            unusual = np.flatnonzero(place == n_listed)
+            rare = words.take(pa.array(unusual))
+            symbols = symbol[place]
+            symbols[unusual] = n_common + _endings(rare)
+            rare = rare.dictionary_encode()
+            pairs, n = np.unique(text[unusual] * len(rare.dictionary) + rare.indices.to_numpy(), return_counts=True)
+            of_text, word = np.divmod(pairs, max(1, len(rare.dictionary)))
+            counted = pa.StructArray.from_arrays([rare.dictionary.take(pa.array(word)), pa.array(n, pa.int64())], ["word", "n"])
+            ends = pa.array(np.searchsorted(of_text, np.arange(len(batch) + 1)), pa.int32())
+            bounds = np.concatenate([[0], np.cumsum(lengths)]) * packed.itemsize
+            encoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(symbols.astype(packed))])
+            found = lengths - np.bincount(text[unusual], minlength=len(batch))
+            logs = [pa.array(np.bincount(text, values[place], len(batch))) for values in (log_count, log_in_group)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), encoded, pa.array(found, pa.int64()), *logs,
+                                              pa.ListArray.from_arrays(ends, counted)], schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -151,6 +161,16 @@ class HiddenMarkovModel:
     move: np.ndarray
     emit: np.ndarray
 
+    @cached_property
+    def top(self) -> np.ndarray:
+        """Each symbol's probability in the state that favours it most."""
+        return self.emit.max(axis=1)
+
+    @cached_property
+    def relative(self) -> np.ndarray:
+        """Each symbol's probabilities relative to that one."""
+        return self.emit / self.top[:, None]
+
     @classmethod
     def from_counts(cls, counts: np.ndarray, usual: np.ndarray) -> HiddenMarkovModel:
         """Counts by symbol, then by state before, then of the first state. ``usual`` holds the symbols' overall shares."""
@@ -166,11 +186,13 @@ def _side_by_side(batches: Iterator[pa.RecordBatch], packed: np.dtype) -> Iterat
         texts = [np.frombuffer(text.as_buffer(), packed) for text in batch.column("symbols")]
         lengths = np.array([len(text) for text in texts], np.int64)
         order = np.argsort(-lengths, kind="stable")
-        at = 0
+        ends = np.cumsum(lengths[order])
+        at = held = 0
         while at < len(order):
-            some = order[at : at + max(1, min(_SIDE_BY_SIDE, _TOKENS_HELD // lengths[order[at]]))]
+            some = order[at : min(at + _SIDE_BY_SIDE, max(at + 1, np.searchsorted(ends, held + _TOKENS_HELD, side="right")))]
             yield batch, some, lengths[some], [texts[i] for i in some]
             at += len(some)
+            held = ends[at - 1]
 
 
 class _Recursion:
@@ -188,43 +210,45 @@ class _Recursion:
         self.symbol = np.empty(self.start[-1], np.intp)
         for n, symbols in enumerate(texts):
             self.symbol[self.start[: len(symbols)] + n] = symbols
-        self.top = model.emit.max(axis=1)
-        self.emitted = (model.emit / self.top[:, None]).take(self.symbol, axis=0)
-        self.forward = np.empty_like(self.emitted)
-        self.scale = np.ones(len(self.symbol), self.emitted.dtype)
+        self.forward = model.relative.take(self.symbol, axis=0)  # the emissions, until their step comes
+        self.scale = np.ones(len(self.symbol), self.forward.dtype)
         ones, bounds = np.ones_like(model.first), self.start.tolist()
-        now = np.multiply(model.first, self.emitted[: bounds[1]], out=self.forward[: bounds[1]])
+        now = self.forward[: bounds[1]]
+        now *= model.first
         for step, (a, b) in enumerate(zip(bounds[1:], bounds[2:])):
-            now = np.multiply(np.dot(now[: b - a], model.move), self.emitted[a:b], out=self.forward[a:b])
+            before, now = now[: b - a], self.forward[a:b]
+            now *= np.dot(before, model.move)
             if step % 2:
                 now /= np.dot(now, ones, out=self.scale[a:b])[:, None]
-        self.last = self.start[lengths - 1] + np.arange(len(lengths))
-        self.left = self.forward[self.last] @ ones  # what the scales leave of each text's probability
+        self.left = self.forward[self.start[lengths - 1] + np.arange(len(lengths))] @ ones  # what the scales leave of each text's probability
 
     def log_likelihoods(self) -> np.ndarray:
         """log10 probability of each text's symbols."""
         text = np.arange(self.start[-1]) - np.repeat(self.start[:-1], np.diff(self.start))
-        return np.bincount(text, np.log10(self.scale) + np.log10(self.top)[self.symbol]) + np.log10(self.left)
+        return np.bincount(text, np.log10(self.scale) + np.log10(self.model.top)[self.symbol]) + np.log10(self.left)
 
     def expected_counts(self) -> np.ndarray:
         """Expected counts as ``HiddenMarkovModel.from_counts`` takes them."""
-        start, model = self.start, self.model
-        backward, moves = np.empty_like(self.emitted), np.zeros_like(model.move, dtype=float)
-        backward[self.last] = 1 / self.left[:, None]
-        bounds, back = start.tolist(), np.ascontiguousarray(model.move.T)
-        for step in range(len(bounds) - 3, -1, -1):
-            a, b, c = bounds[step : step + 3]
-            now = self.emitted[b:c] * backward[b:c]
-            if step % 2:
-                now /= self.scale[b:c, None]
-            moves += np.dot(self.forward[a : a + c - b].T, now)
-            np.dot(now, back, out=backward[a : a + c - b])
-        states = np.empty((len(back), len(self.symbol)), backward.dtype)
-        for at in range(0, len(self.symbol), _ROWS_TURNED):
-            some = slice(at, at + _ROWS_TURNED)
-            np.multiply(self.forward[some].T, backward[some].T, out=states[:, some])
+        model, bounds = self.model, self.start.tolist()
+        back, moves = np.ascontiguousarray(model.move.T), np.zeros_like(model.move, dtype=float)
+        shares = model.relative.take(self.symbol, axis=0)  # the emissions, until their step comes
+        backward = np.repeat(1 / self.left[:, None], len(back), axis=1)  # by text; it stays so until the text's last token
+        after = shares[:0]
+        for step in range(len(bounds) - 2, -1, -1):
+            a, b = bounds[step : step + 2]
+            forward, now = self.forward[a:b], shares[a:b]
+            if len(after):
+                moves += np.dot(forward[: len(after)].T, after)
+                np.dot(after, back, out=backward[: len(after)])
+            after = now * backward[: b - a]
+            if step and step % 2 == 0:
+                after /= self.scale[a:b, None]
+            np.multiply(forward, backward[: b - a], out=now)
+        states = np.empty(shares.shape[::-1], shares.dtype)
+        for at in range(0, len(shares), _ROWS_TURNED):
+            states[:, at : at + _ROWS_TURNED] = shares[at : at + _ROWS_TURNED].T
         seen = np.stack([np.bincount(self.symbol, s, len(model.emit)) for s in states], axis=1)
-        return np.vstack([seen, model.move * moves, states[:, : start[1]].sum(axis=1)])
+        return np.vstack([seen, model.move * moves, states[:, : bounds[1]].sum(axis=1)])
 
 
 def _add_up(encoded: DataFrame, packed: np.dtype, count: Callable[[np.ndarray, list[np.ndarray]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
@@ -297,7 +321,7 @@ def train(encoded: DataFrame, vocab: Vocabulary, states: int = STATES, passes: i
 def _likelihoods(encoded: DataFrame, model: HiddenMarkovModel, vocab: Vocabulary) -> DataFrame:
     """Each row's log10 probability without the counts of its rare words."""
     within = np.log10(vocab.counts + vocab.sizes + 1)
-    within[: len(vocab.symbols)] = 0
+    within[: vocab.n_common] = 0
     packed = _packed(len(vocab.counts))
     kept = [c for c in encoded.columns if c not in ("symbols", "rare")]
 
@@ -327,6 +351,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     smoothed = float(np.log10(vocab.total + vocab.distinct + 1))
     return (_likelihoods(encoded, model, vocab).join(rare, "row", "left")
-            .select("doc_id", "training", "n_tokens", (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            .select("doc_id", "training", "n_tokens", (F.col("n_listed") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(vocab.total).cast("bigint").alias("train_tokens"), (log_counts - F.col("n_tokens") * smoothed).alias("base_score"),
-                    (F.col("log_model") + F.coalesce("rare_logs", F.lit(0.0))).alias("score")))
+                    (F.col("log_model") + F.col("log_in_groups") + F.coalesce("rare_logs", F.lit(0.0))).alias("score")))

@@ -106,6 +106,19 @@ def test_a_thousand_short_texts_go_side_by_side_and_keep_their_counts():
     assert np.isclose(double.expected_counts()[:2].sum(), lengths.sum()) and np.allclose(single.log_likelihoods(), double.log_likelihoods(), rtol=1e-4)
 
 
+def test_a_long_text_leaves_room_for_others_beside_it():
+    """Made-up lengths: few tokens go into the steps that only the longest text takes, so all texts fit together."""
+    column = pa.array([np.zeros(n, "<u2").tobytes() for n in [*[50] * 1000, 20_000]], pa.binary())
+    assert len(list(language_model._side_by_side([pa.RecordBatch.from_arrays([column], ["symbols"])], np.dtype("<u2")))) == 1
+
+
+def test_words_end_at_ascii_blanks_only():
+    """Made-up texts with every ASCII character, other blanks and letters, and blanks at both ends."""
+    texts = [*(f"{chr(i)}Ab{chr(i)}{chr(i)}C{chr(i)}" for i in range(128)), "\u00a0\u2003 \u0130\u00c4 x\x85y", " \n", "", None]
+    got = language_model.tokens(pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])).cast(pa.list_(pa.binary())).to_pylist()
+    assert got == [[*(text or "").encode().lower().split(), b""] for text in texts]
+
+
 def _score(docs, training="doc_id % 5 != 0"):
     return language_model.score_texts(docs, F.expr(training)).collect()
 
@@ -123,6 +136,15 @@ def test_word_counts_and_base_score_match_brute_force(docs, corpus):
     assert {r.train_tokens for r in got} == {sum(seen.values())} and all(r.score < 0 for r in got)
 
 
+def test_scores_do_not_depend_on_which_counts_are_listed(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 0.005)
+    found = []
+    for share in (0.005, 0.004, 1e-9):
+        monkeypatch.setattr(language_model, "LISTED_SHARE", share)
+        found.append(sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.base_score, r.score) for r in _score(docs)))
+    assert np.allclose(found[0], found[1], rtol=1e-4) and np.allclose(found[0], found[2], rtol=1e-4)
+
+
 def test_states_learn_which_words_go_together(spark):
     """Two made-up languages without a common word: held-out texts must gain from their states."""
     rows = spark.createDataFrame([(i, _prose(i, 60, 1000 * (i % 2)), None) for i in range(600)], DOCS)
